@@ -11,19 +11,19 @@ SECOND_DIGIT_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
 
 def _check_digit(digits: Column, weights: tuple[int, ...]) -> Column:
-    total = None
-    for i, w in enumerate(weights):
-        term = F.substring(digits, i + 1, 1).cast("int") * F.lit(w)
-        total = term if total is None else total + term
+    """Modulus-11 digit of an array of ints: 0 when the remainder is below 2,
+    else 11 minus the remainder."""
+    w = F.array(*[F.lit(x) for x in weights])
+    total = F.aggregate(F.zip_with(digits, w, lambda d, k: d * k), F.lit(0), lambda acc, x: acc + x)
     r = total % F.lit(11)
     return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
 
 
 def expected_check_digits(basico: Column, ordem: Column) -> Column:
     """The two check digits as text, for well-formed 8 + 4 ASCII-digit parts."""
-    twelve = F.concat(basico, ordem)
+    twelve = F.transform(F.split(F.concat(basico, ordem), ""), lambda x: x.cast("int"))
     first = _check_digit(twelve, FIRST_DIGIT_WEIGHTS)
-    second = _check_digit(F.concat(twelve, first.cast("string")), SECOND_DIGIT_WEIGHTS)
+    second = _check_digit(F.concat(twelve, F.array(first)), SECOND_DIGIT_WEIGHTS)
     return F.concat(first.cast("string"), second.cast("string"))
 
 

@@ -22,6 +22,12 @@ def latest_period(df: DataFrame) -> tuple[int, int]:
     return int(row[0]) // 100, int(row[0]) % 100
 
 
+def earliest_ym(df: DataFrame) -> int:
+    """The earliest month of a table as year * 100 + month (0 when empty)."""
+    row = df.agg(F.min(F.col("year") * 100 + F.col("month"))).first()
+    return 0 if row is None or row[0] is None else int(row[0])
+
+
 def previous_month(year: int, month: int) -> tuple[int, int]:
     return (year - 1, 12) if month == 1 else (year, month - 1)
 
