@@ -473,3 +473,169 @@ WHOLE_MONTH_LOOKUP_SQL = _lookup_reference_sql(
 BULK_ESTABLISHMENT_LOOKUP_SQL = _lookup_reference_sql(
     _COMPANY_REQUESTS, "es.year, es.month, es.cnpj_basico,"
 )
+
+
+def _row_multiplicity(t: Tables, same_snapshot: bool, period=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-key match counts of the three lookup joins (municipality, activity,
+    profile): how many rows one establishment row turns into is their product
+    (an unmatched join counts 1)."""
+    est, mu, cn, em, si, na = _inputs(t, same_snapshot, period)
+    per = list(("year", "month")) if same_snapshot else []
+    mu_n = mu.where(F.col("codigo").isNotNull()).groupBy(F.col("codigo").alias("mu_code"), *per).agg(
+        F.count(F.lit(1)).alias("mu_n")
+    )
+    cn_n = cn.where(F.col("codigo").isNotNull()).groupBy(F.col("codigo").alias("cn_code"), *per).agg(
+        F.count(F.lit(1)).alias("cn_n")
+    )
+    prof = profile_groups(em, si, na, same_snapshot).where(F.col("base_cnpj").isNotNull())
+    pr_n = prof.groupBy(F.col("base_cnpj").alias("pr_key"), *per).agg(F.sum("copies").alias("pr_n"))
+    if same_snapshot:
+        mu_n = mu_n.withColumnsRenamed({"year": "mu_year", "month": "mu_month"})
+        cn_n = cn_n.withColumnsRenamed({"year": "cn_year", "month": "cn_month"})
+        pr_n = pr_n.withColumnsRenamed({"year": "pr_year", "month": "pr_month"})
+    return mu_n, cn_n, pr_n
+
+
+def lookup_row_counts(est: DataFrame, t: Tables, same_snapshot: bool, period=None) -> DataFrame:
+    """est with a ``lookup_rows`` column: how many rows the lookup returns for
+    each establishment row, computed from per-key match counts instead of by
+    building the fan-out."""
+    mu_n, cn_n, pr_n = _row_multiplicity(t, same_snapshot, period)
+
+    def cond(left, right, code, prefix):
+        c = [left[code] == right[f"{prefix}_code" if prefix != "pr" else "pr_key"]]
+        if same_snapshot:
+            c += [left["year"] == right[f"{prefix}_year"], left["month"] == right[f"{prefix}_month"]]
+        return c
+
+    j = est.join(mu_n, cond(est, mu_n, "municipio", "mu"), "left")
+    j = j.join(cn_n, cond(j, cn_n, "cnae_fiscal_principal", "cn"), "left")
+    j = j.join(pr_n, cond(j, pr_n, "cnpj_basico", "pr"), "left")
+    rows = F.coalesce("mu_n", F.lit(1)) * F.coalesce("cn_n", F.lit(1)) * F.coalesce("pr_n", F.lit(1))
+    return j.select(*est.columns, rows.cast("long").alias("lookup_rows"))
+
+
+def lookup_fanout_report(spark: SparkSession, source_dir: str, year=DEFAULT, month=DEFAULT) -> DataFrame:
+    """For every establishment identity of a month: its rows, the rows the
+    cross-month lookup returns for them and the rows the same-month lookup
+    returns."""
+    t = Tables(spark, source_dir)
+    year, month, _ = _params(t, year, month, None, want_key=False)
+    y, m = int(year), int(month)
+    est = t.typed("establishment_records").where((F.col("year") == y) & (F.col("month") == m))
+    est = est.select("cnpj_basico", "cnpj_ordem", "cnpj_dv", "municipio", "cnae_fiscal_principal", "year", "month")
+    ident = ["cnpj_basico", "cnpj_ordem", "cnpj_dv"]
+    ref = lookup_row_counts(est, t, False).groupBy(*ident).agg(
+        F.count(F.lit(1)).alias("input_rows"), F.sum("lookup_rows").cast("long").alias("reference_rows")
+    )
+    same = lookup_row_counts(est, t, True, (y, m)).groupBy(*ident).agg(
+        F.sum("lookup_rows").cast("long").alias("same_month_rows")
+    )
+    return ref.join(same, [ref[c].eqNullSafe(same[c]) for c in ident]).select(
+        *[ref[c] for c in ident], "input_rows", "reference_rows", "same_month_rows"
+    )
+
+
+def orphan_establishments(spark: SparkSession, source_dir: str, year=DEFAULT, month=DEFAULT) -> DataFrame:
+    """Company keys with establishments in a month but no company row that month."""
+    t = Tables(spark, source_dir)
+    year, month, _ = _params(t, year, month, None, want_key=False)
+    only = (F.col("year") == int(year)) & (F.col("month") == int(month))
+    est = t.typed("establishment_records").where(only & F.col("cnpj_basico").isNotNull())
+    companies = t.typed("company_records", strict=False).where(only).select("cnpj_basico")
+    return (
+        est.join(companies, "cnpj_basico", "left_anti")
+        .groupBy("cnpj_basico")
+        .agg(
+            F.count(F.lit(1)).alias("establishments"),
+            F.count(F.when(F.col("identificador_matriz_filial") == "1", 1)).alias("head_offices"),
+        )
+    )
+
+
+def validate_requests(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
+    """Read raw-text lookup requests (year_text, month_text, key_text).
+
+    valid: all three present and year and month plain decimal integers
+    (leading zeros allowed, so '9' and '09' are the same month); rows: how
+    many rows the lookup returns for the request, 0 when invalid. The key is
+    used exactly as given (no padding).
+    """
+    t = Tables(spark, source_dir)
+    req = requests.select("year_text", "month_text", "key_text").distinct()
+    valid = F.coalesce(
+        F.col("year_text").rlike(r"^[0-9]+$") & F.col("month_text").rlike(r"^[0-9]+$") & F.col("key_text").isNotNull(),
+        F.lit(False),
+    )
+    req = req.select(
+        "*",
+        valid.alias("valid"),
+        F.when(valid, F.col("year_text").cast("int")).alias("y"),
+        F.when(valid, F.col("month_text").cast("int")).alias("m"),
+    )
+    asked = req.where("valid").select(F.col("y").alias("year"), F.col("m").alias("month"), F.col("key_text").alias("cnpj_basico")).distinct()
+    est = t.typed("establishment_records").join(asked, ["year", "month", "cnpj_basico"], "left_semi")
+    counted = lookup_row_counts(
+        est.select("cnpj_basico", "municipio", "cnae_fiscal_principal", "year", "month"), t, False
+    ).groupBy("year", "month", "cnpj_basico").agg(F.sum("lookup_rows").cast("long").alias("n"))
+    j = req.join(
+        counted,
+        (req["y"] == counted["year"]) & (req["m"] == counted["month"]) & (req["key_text"] == counted["cnpj_basico"]),
+        "left",
+    )
+    return j.select(
+        "year_text", "month_text", "key_text", "valid", F.when(F.col("valid"), F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias("rows")
+    )
+
+
+# Reference SQL: orphan establishment keys of the latest month.
+ORPHAN_ESTABLISHMENTS_SQL = f"""
+WITH {q.typed_ctes('establishment_records', 'company_records')}, {q.latest_period_cte()}
+SELECT e.cnpj_basico, count(*) AS establishments,
+       count(*) FILTER (WHERE identificador_matriz_filial = '1') AS head_offices
+FROM t_establishment_records e, p
+WHERE e.year = p.y AND e.month = p.m AND e.cnpj_basico IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM t_company_records c WHERE c.year = p.y AND c.month = p.m AND c.cnpj_basico = e.cnpj_basico)
+GROUP BY e.cnpj_basico
+"""
+
+# Reference SQL: lookup rows per establishment identity, by building both lookups.
+LOOKUP_FANOUT_REPORT_SQL = f"""
+WITH ref AS ({_lookup_reference_sql('SELECT p.y, p.m, NULL AS k FROM p', "es.cnpj_basico AS k_b, es.cnpj_ordem AS k_o, es.cnpj_dv AS k_d,").replace("AND es.cnpj_basico = req.k", "")}),
+same AS ({_lookup_reference_sql('SELECT p.y, p.m, NULL AS k FROM p', "es.cnpj_basico AS k_b, es.cnpj_ordem AS k_o, es.cnpj_dv AS k_d,", same_snapshot=True).replace("AND es.cnpj_basico = req.k", "")}),
+{q.typed_ctes('establishment_records')}, {q.latest_period_cte()},
+ids AS (SELECT cnpj_basico, cnpj_ordem, cnpj_dv, count(*) AS input_rows FROM t_establishment_records e, p
+        WHERE e.year = p.y AND e.month = p.m GROUP BY ALL),
+r AS (SELECT k_b, k_o, k_d, count(*) AS n FROM ref GROUP BY ALL),
+s AS (SELECT k_b, k_o, k_d, count(*) AS n FROM same GROUP BY ALL)
+SELECT ids.cnpj_basico, ids.cnpj_ordem, ids.cnpj_dv, ids.input_rows,
+       r.n AS reference_rows, s.n AS same_month_rows
+FROM ids
+LEFT JOIN r ON r.k_b IS NOT DISTINCT FROM ids.cnpj_basico AND r.k_o IS NOT DISTINCT FROM ids.cnpj_ordem
+           AND r.k_d IS NOT DISTINCT FROM ids.cnpj_dv
+LEFT JOIN s ON s.k_b IS NOT DISTINCT FROM ids.cnpj_basico AND s.k_o IS NOT DISTINCT FROM ids.cnpj_ordem
+           AND s.k_d IS NOT DISTINCT FROM ids.cnpj_dv
+"""
+
+
+def _profile_reference_sql(same_snapshot: bool) -> str:
+    size = q.decode_size("em.porte_da_empresa")
+    period = "AND em.year = {a}.year AND em.month = {a}.month" if same_snapshot else ""
+    part = "em.cnpj_basico, em.year, em.month" if same_snapshot else "em.cnpj_basico"
+    head = "em.year, em.month, " if same_snapshot else ""
+    return f"""
+WITH {q.typed_ctes('company_records', 'tax_elections', 'legal_form_codes')}
+SELECT {head}em.cnpj_basico AS base_cnpj, em.razao_social, {size} AS porte, na.descricao,
+       si.opcao_pelo_simples, si.opcao_pelo_mei,
+       CAST(ROW_NUMBER() OVER (PARTITION BY {part} ORDER BY em.razao_social ASC NULLS LAST, {size} ASC NULLS LAST,
+         na.descricao ASC NULLS LAST, si.opcao_pelo_simples ASC NULLS LAST, si.opcao_pelo_mei ASC NULLS LAST) AS BIGINT)
+         AS empresa_num
+FROM t_company_records em
+LEFT JOIN t_tax_elections si ON em.cnpj_basico = si.cnpj_basico {period.format(a='si')}
+LEFT JOIN t_legal_form_codes na ON na.codigo = em.natureza_juridica {period.format(a='na')}
+"""
+
+
+# Reference SQL of the two profile forms.
+COMPANY_PROFILE_SQL = _profile_reference_sql(False)
+COMPANY_PROFILE_SAME_SNAPSHOT_SQL = _profile_reference_sql(True)
