@@ -639,3 +639,8 @@ LEFT JOIN t_legal_form_codes na ON na.codigo = em.natureza_juridica {period.form
 # Reference SQL of the two profile forms.
 COMPANY_PROFILE_SQL = _profile_reference_sql(False)
 COMPANY_PROFILE_SAME_SNAPSHOT_SQL = _profile_reference_sql(True)
+
+# Reference SQL: same-month enrichment of every establishment row of the latest month.
+WHOLE_MONTH_ENRICHED_EXPORT_SQL = _lookup_reference_sql(
+    "SELECT p.y, p.m, NULL AS k FROM p", "es.year, es.month, es.cnpj_basico,", same_snapshot=True
+).replace("AND es.cnpj_basico = req.k", "")
