@@ -90,12 +90,13 @@ def lookup(
         em, si = em.where(F.lit(False)), si.where(F.lit(False))
     else:
         year, month = int(year), int(month)
-        est, mu, cn, em, si, na = _inputs(t, same_snapshot, (year, month))
-        est = est.where((F.col("year") == year) & (F.col("month") == month) & (F.col("cnpj_basico") == key))
-        em = em.where(F.col("cnpj_basico") == key)
-        si = si.where(F.col("cnpj_basico") == key)
+        _, mu, cn, em, si, na = _inputs(t, same_snapshot, (year, month))
+        est = t.typed_key("establishment_records", "cnpj_basico", key, year=year, month=month)
+        period = (year, month) if same_snapshot else (None, None)
+        em = t.typed_key("company_records", "cnpj_basico", key, False, *period)
+        si = t.typed_key("tax_elections", "cnpj_basico", key, True, *period)
     prof = profile_groups(em, si, na, same_snapshot)
-    return enrich_establishments(est, prof, mu, cn, same_snapshot)
+    return enrich_establishments(est, prof, mu, cn, same_snapshot, null_keys=False)
 
 
 def establishment_lookup(
@@ -128,13 +129,10 @@ def snapshot_key_filter(
     driving filter; exact key text, no padding)."""
     t = Tables(spark, source_dir)
     year, month, key = _params(t, year, month, key)
-    est = t.typed("establishment_records")
     if year is None or month is None or key is None:
-        est = est.where(F.lit(False))
+        est = t.typed("establishment_records").where(F.lit(False))
     else:
-        est = est.where(
-            (F.col("year") == int(year)) & (F.col("month") == int(month)) & (F.col("cnpj_basico") == key)
-        )
+        est = t.typed_key("establishment_records", "cnpj_basico", key, year=year, month=month)
     return est.select(
         "cnpj_basico",
         "cnpj_ordem",
@@ -213,7 +211,9 @@ def bulk_lookup(
     em = em.join(keys, "cnpj_basico", "left_semi")
     si = si.join(keys, "cnpj_basico", "left_semi")
     prof = profile_groups(em, si, na, same_snapshot)
-    return enrich_establishments(est, prof, mu, cn, same_snapshot, keep=("year", "month", "cnpj_basico"))
+    return enrich_establishments(
+        est, prof, mu, cn, same_snapshot, keep=("year", "month", "cnpj_basico"), null_keys=False
+    )
 
 
 def company_requests(spark: SparkSession, source_dir: str, year=DEFAULT, month=DEFAULT) -> DataFrame:
@@ -245,7 +245,7 @@ def whole_month_lookup(spark: SparkSession, source_dir: str, year=DEFAULT, month
         (F.col("year") == int(year)) & (F.col("month") == int(month)) & F.col("cnpj_basico").isNotNull()
     )
     prof = profile_groups(em, si, na, False)
-    return enrich_establishments(est, prof, mu, cn, False, keep=("year", "month", "cnpj_basico"))
+    return enrich_establishments(est, prof, mu, cn, False, keep=("year", "month", "cnpj_basico"), null_keys=False)
 
 
 def enriched_month(spark: SparkSession, source_dir: str, year: int, month: int) -> DataFrame:

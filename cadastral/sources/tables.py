@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.catalog import ALL_TABLES, Dataset, dataset
+from cadastral.catalog import ALL_TABLES, NULL_TOKENS, Dataset, dataset
 from cadastral.functions.cleaning import lenient_date, null_if_token, strict_capital
 
 
@@ -79,5 +79,19 @@ class Tables:
     def typed(self, table: str, strict: bool = True) -> DataFrame:
         return read_typed(self.spark, self.source_dir, table, strict)
 
+    def typed_key(self, table: str, column: str, key: str | None, strict: bool = True, year=None, month=None) -> DataFrame:
+        """Typed rows whose text key equals ``key`` exactly (and of one month
+        when given), filtered on the raw columns so the filter reaches the
+        Parquet scan. A key that is NULL or a null token matches nothing.
+        """
+        raw = self.raw(table)
+        if key is None or key in NULL_TOKENS:
+            cond = F.lit(False)
+        else:
+            cond = F.col(column) == F.lit(key)
+        if year is not None and month is not None:
+            cond = cond & (F.col("year") == int(year)) & (F.col("month") == int(month))
+        return type_records(raw.where(cond), table, strict)
+
     def tables(self) -> tuple[str, ...]:
         return ALL_TABLES
