@@ -11,8 +11,8 @@ For each archive of the requested months the load decides, in order:
 
 Default names without an archive in a month are reported ``missing``.
 
-Archives are scanned once; the parsed records are checkpointed to the
-session's shared checkpoint folder, so validation and the writes read them
+Archives are scanned once; the parsed records are written to a staging
+table in the session's shared folder, so validation and the writes read them
 back instead of unzipping again, and a lost executor does not force a rescan.
 Each name is written with dynamic partition overwrite: only the months being
 loaded are replaced, and files are published when the write commits, so a
@@ -34,6 +34,7 @@ from cadastral.functions.cleaning import is_valid_decimal, null_if_token
 from cadastral.sinks.parquet import write_partitioned
 from cadastral.sources.archives import scan_zip_records
 from cadastral.sources.tables import type_records
+from cadastral.workspace import run_folder
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -105,20 +106,37 @@ def record_checks(scanned: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def loaded_months(spark: SparkSession, store_dir: str, name: str) -> set[tuple[int, int]]:
-    """Months stored for a name: partition folders holding a Parquet file."""
+def loaded_months(spark: SparkSession, store_dir: str) -> dict[str, set[tuple[int, int]]]:
+    """Months stored per name: partition folders holding a Parquet file.
+
+    One listing of the whole store (file contents are not read); a missing
+    store holds nothing.
+    """
     try:
-        rows = (
+        files = (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.parquet")
-            .load(f"{store_dir}/{name}")
-            .select("year", "month")
-            .distinct()
-            .collect()
+            .option("recursiveFileLookup", "true")
+            .load(store_dir)
+            .select("path")
         )
     except AnalysisException:
-        return set()
-    return {(int(r["year"]), int(r["month"])) for r in rows if r["year"] is not None}
+        return {}
+    pattern = r"/([^/]+)/year=(\d+)/month=(\d+)/[^/]+$"
+    rows = (
+        files.select(
+            F.regexp_extract("path", pattern, 1).alias("name"),
+            F.regexp_extract("path", pattern, 2).alias("year"),
+            F.regexp_extract("path", pattern, 3).alias("month"),
+        )
+        .where(F.col("name") != "")
+        .distinct()
+        .collect()
+    )
+    out: dict[str, set[tuple[int, int]]] = {}
+    for r in rows:
+        out.setdefault(r["name"], set()).add((int(r["year"]), int(r["month"])))
+    return out
 
 
 def typed_from_records(records: DataFrame, name: str) -> DataFrame:
@@ -147,7 +165,7 @@ def ingest_archives(
     store_dir: str,
     months: list[tuple[int, int]] | None = None,
     default_names: tuple[str, ...] = DEFAULT_ARCHIVE_NAMES,
-    write_threads: int = 4,
+    write_threads: int = 16,
 ) -> DataFrame:
     """Load landed archives into ``<store_dir>/<Name>/year=Y/month=M``.
 
@@ -167,7 +185,7 @@ def ingest_archives(
     month_set = sorted({(r["year"], r["month"]) for r in listing} | set(months or []))
 
     outcomes: list[ArchiveOutcome] = []
-    stored = {name: loaded_months(spark, store_dir, name) for name in {r["name"] for r in listing}}
+    stored = loaded_months(spark, store_dir)
     to_load = []
     for r in listing:
         if (r["year"], r["month"]) in stored.get(r["name"], set()):
@@ -180,7 +198,11 @@ def ingest_archives(
     if to_load:
         paths = [r["path"] for r in to_load]
         src = arch.where(F.col("path").isin(paths))
-        scanned = scan_zip_records(src).checkpoint()
+        # One scan, written once to a staging table in the shared folder:
+        # validation and the writes read it back, and the lineage is cut.
+        staging = run_folder(spark, "scan")
+        scan_zip_records(src).write.parquet(staging)
+        scanned = spark.read.parquet(staging)
         meta = src.select("path", "name", "dataset", "year", "month")
         checks = record_checks(scanned, meta)
         summary = {
