@@ -1,0 +1,27 @@
+"""Plain Python versions of the operators' definitions, and odd rows to try them on."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
+
+
+def lower(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+
+
+def contamination(text, items):
+    """n_words, n_hit, n_items and the digest of the item ids, by comparing every window."""
+    words, hit, found = WORD.findall(lower(text)), set(), set()
+    for item, passage in items:
+        own = WORD.findall(lower(passage))
+        n = min(10, len(own))
+        for s in range(len(own) - n + 1) if own else ():
+            for p in range(len(words) - n + 1):
+                if words[p : p + n] == own[s : s + n]:
+                    hit.update(range(p, p + n))
+                    found.add(str(item))
+    return len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
