@@ -2,7 +2,7 @@
 
 A text is its set of distinct word shingles. Texts with the same set form one
 class, whatever their number; only one member of a class goes on. Each class
-gets HASHES minimum hashes. Bands of several full minima generate candidates:
+gets HASHES minimum hashes. BANDS bands of several full minima generate candidates:
 classes that agree on a whole band share a bucket. For the comparison, only the
 low bits of every minimum are kept and packed, BITS each; equal packed minima,
 counted with bit operations and corrected for chance collisions, estimate the
@@ -10,12 +10,13 @@ similarity. What the estimate cannot rule out is confirmed on the full sets.
 
 Buckets are never expanded into all their pairs:
 
-1. every member is compared with the bucket's smallest id, and the confirmed
-   links are joined into components;
+1. every member is compared with one head of its bucket, and the confirmed links
+   are joined into components. This is repeated with other heads, preferring
+   texts that have matched many others, for as long as it finds links;
 2. members of one bucket that are still in different components are compared
-   with each other inside the join, which lets only similar pairs out.
+   with each other inside the join, which lets only similar pairs out, each once.
 
-So a bucket of many copies costs one comparison per member, and no link between
+So a bucket of many copies costs a few comparisons per member, and no link between
 different texts of a bucket is lost. The chance that two texts at the limit share
 no bucket is below 1 in 10,000 (see ``miss_rate``).
 
@@ -42,9 +43,12 @@ from cadastral.operators.graph import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HASHES = 128
+HASHES = 256
 BITS = 4
+BANDS = 25
 ROWS_PER_BAND = 5
+#: Times that every bucket gets a new head before its remaining pairs are compared.
+HEAD_TURNS = 3
 #: Packed minima: 16 to a 64-bit word.
 SIGNATURE_WORDS = HASHES * BITS // 64
 #: Texts handled at a time in a Python worker, by their bytes.
@@ -53,7 +57,7 @@ CHUNK_BYTES = 2 << 20
 
 def miss_rate(similarity: float) -> float:
     """The chance that two texts of this similarity share no bucket."""
-    return (1 - similarity**ROWS_PER_BAND) ** (HASHES // ROWS_PER_BAND)
+    return (1 - similarity**ROWS_PER_BAND) ** BANDS
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -102,9 +106,8 @@ def _packed(minima: np.ndarray) -> np.ndarray:
 
 def _bands(minima: np.ndarray) -> np.ndarray:
     """One bucket key per band."""
-    bands = HASHES // ROWS_PER_BAND
-    rows = minima[:, : bands * ROWS_PER_BAND].reshape(len(minima), bands, ROWS_PER_BAND)
-    keys = np.arange(bands, dtype=np.uint64)[None, :]
+    rows = minima[:, : BANDS * ROWS_PER_BAND].reshape(len(minima), BANDS, ROWS_PER_BAND)
+    keys = np.arange(BANDS, dtype=np.uint64)[None, :]
     for r in range(ROWS_PER_BAND):
         keys = _mix(keys + rows[:, :, r])
     return keys.view(np.int64)
@@ -133,7 +136,7 @@ def _sketcher(size: int) -> Callable:
             sets = shingle_sets(texts, size)
             full = np.array([i for i, s in enumerate(sets) if len(s)], int)
             signature = np.zeros((len(sets), SIGNATURE_WORDS), np.int64)
-            bands = np.zeros((len(sets), HASHES // ROWS_PER_BAND), np.int64)
+            bands = np.zeros((len(sets), BANDS), np.int64)
             if len(full):
                 minima = _minima([sets[i] for i in full])
                 signature[full], bands[full] = _packed(minima), _bands(minima)
@@ -171,14 +174,14 @@ def _confirmer(percent: int) -> Callable:
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Whether two packed signatures allow the similarity, five standard errors aside.
+    """Whether two packed signatures allow the similarity, four standard errors aside.
 
     Minima differ where any of their low bits differ. Equal minima also occur by
     chance, once in 2**BITS, which raises the expected share of equal ones.
     """
     chance = 1 / 2**BITS
     expected = percent / 100 * (1 - chance) + chance
-    most = HASHES * (1 - expected + 5 * (expected * (1 - expected) / HASHES) ** 0.5)
+    most = HASHES * (1 - expected + 4 * (expected * (1 - expected) / HASHES) ** 0.5)
     lowest = sum(1 << (BITS * i) for i in range(64 // BITS))
     differing = F.lit(0)
     for w in range(SIGNATURE_WORDS):
@@ -190,15 +193,63 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return differing <= int(most)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose full sets are similar enough."""
-    pairs = materialized(pairs)
-    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    sets = documents.join(nodes, "doc_id", "left_semi").mapInArrow(_set_maker(size), f"node {dict(documents.dtypes)['doc_id']}, shingles array<bigint>")
     left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("y"))
     kind = dict(pairs.dtypes)["src"]
-    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "x", "y").mapInArrow(_confirmer(percent), f"src {kind}, dst {kind}")
+    both = materialized(pairs).join(left, "src").join(right, "dst").select("src", "dst", "x", "y")
+    return materialized(both.mapInArrow(_confirmer(percent), f"src {kind}, dst {kind}"))
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
+
+
+def _head_links(members: DataFrame, signatures: DataFrame, links: DataFrame, parts: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Likely pairs of each member and its bucket's head, if they are in different components."""
+    matched = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("matched"))
+    standing = (
+        members.select("bucket", "node")
+        .join(parts, "node", "left")
+        .join(matched, "node", "left")
+        .withColumn("part", F.coalesce("component", "node"))
+        .withColumn("order", F.struct(F.coalesce("matched", F.lit(0)), F.xxhash64("node", "bucket", F.lit(turn))))
+    )
+    heads = (
+        standing.groupBy("bucket")
+        .agg(F.max_by(F.struct("node", "part"), "order").alias("head"), F.min("part").alias("low"), F.max("part").alias("high"))
+        .where("low < high")
+    )
+    return (
+        standing.join(heads, "bucket")
+        .where(F.col("part") != F.col("head.part"))
+        .select(*_pair("node", "head.node"))
+        .distinct()
+        .join(signatures.alias("a"), F.col("src") == F.col("a.node"))
+        .join(signatures.alias("b"), F.col("dst") == F.col("b.node"))
+        .where(_may_match("a", "b", percent))
+        .select("src", "dst")
+        .distinct()
+    )
+
+
+def _remaining_pairs(members: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs of members of one bucket that no link has joined yet."""
+    split = members.join(parts, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("part"))
+    mixed = split.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    rest = split.join(mixed.select("bucket"), "bucket", "left_semi").join(nodes, "node")
+    a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
+    earlier = [F.slice(f"{side}.bands", F.lit(1), F.col("a.band")) for side in "ab"]
+    alike = (
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.part") < F.col("b.part"))
+        & (100 * F.least(a, b) >= percent * F.greatest(a, b))
+        & _may_match("a", "b", percent)
+        # A pair that shares several buckets comes out of the first one only.
+        & ~F.arrays_overlap(*earlier)
+    )
+    return rest.alias("a").join(rest.alias("b"), alike).select(*_pair("a.node", "b.node")).distinct()
 
 
 def near_duplicates(
@@ -220,36 +271,28 @@ def near_duplicates(
     )
     classes = materialized(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")))
     leading = sketches.join(classes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_key"])
-    nodes = materialized(leading.select(F.col("doc_id").alias("node"), "signature", "bands").dropDuplicates(["node", "signature"]))
-
-    placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    members = materialized(placed.join(shared.select("bucket", "head"), "bucket").distinct())
-    signatures = nodes.select("node", "signature")
-
-    stars = members.where("node > head").select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()
-    likely = (
-        stars.join(signatures.alias("a"), F.col("src") == F.col("a.node"))
-        .join(signatures.alias("b"), F.col("dst") == F.col("b.node"))
-        .where(_may_match("a", "b", percent))
-        .select("src", "dst")
-        .distinct()
+    nodes = materialized(
+        leading.select(F.col("doc_id").alias("node"), "n_shingles", "signature", "bands").dropDuplicates(["node", "signature"])
     )
-    links = materialized(_confirmed(likely, docs, shingle_words, percent))
-
-    # What shares a bucket but not a component yet is compared pair by pair within the join.
-    parts = materialized(connected_components(links))
-    split = members.join(parts, "node", "left").select("bucket", "head", "node", F.coalesce("component", "node").alias("part"))
-    mixed = split.where("node > head").groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = split.where("node > head").join(mixed.select("bucket"), "bucket", "left_semi").join(signatures, "node")
-    across = (
-        rest.alias("a")
-        .join(rest.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") < F.col("b.part")) & _may_match("a", "b", percent))
-        .select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
-        .distinct()
+    placed = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = materialized(placed.join(shared.select("bucket"), "bucket").distinct())
+    sharing = materialized(members.select(F.col("node").alias("doc_id")).distinct())
+    sets = materialized(
+        docs.join(sharing, "doc_id", "left_semi").mapInArrow(_set_maker(shingle_words), f"node {kind}, shingles array<bigint>")
     )
-    more = materialized(_confirmed(across, docs, shingle_words, percent))
-    joined = materialized(connected_components(links.unionByName(more)))
+
+    signatures = nodes.select("node", "signature")
+    links = members.select(F.col("node").alias("src"), F.col("node").alias("dst")).limit(0)
+    parts = members.select("node", F.col("node").alias("component")).limit(0)
+    for turn in range(HEAD_TURNS):
+        found = _confirmed(_head_links(members, signatures, links, parts, turn, percent), sets, percent)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        parts = materialized(connected_components(links))
+    found = _confirmed(_remaining_pairs(members, nodes, parts, percent), sets, percent)
+    joined = parts if found.isEmpty() else materialized(connected_components(links.unionByName(found)))
 
     groups = classes.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sketches.join(groups, "set_key", "left").select(
