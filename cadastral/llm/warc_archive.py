@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.llm.words import table
+from cadastral.llm.words import materialized, table
 from cadastral.workspace import run_folder
 
 LINE = "\r\n"
@@ -97,15 +97,20 @@ def _write_payloads(named: DataFrame, folder: str) -> None:
     revisits = headers.where(F.col("record_type") == "revisit").select("page_id", "content_key")
     responses = headers.where(F.col("record_type") == "response")
     # Ids that repeat with the same payload give several responses; their payload is stored once as well.
-    repeated = responses.groupBy("page_id", "content_key").count().where("count > 1").select("page_id", "content_key")
+    repeated = materialized(
+        responses.groupBy("page_id", "content_key").count().where("count > 1").select("page_id", "content_key")
+    )
 
     def same(right: DataFrame) -> Column:
         return (named["content_key"] == right["content_key"]) & named["page_id"].eqNullSafe(right["page_id"])
 
-    others = revisits.unionByName(repeated)
-    once = named.join(others, same(others), "left_anti").select("content_key", "payload")
-    again = named.join(repeated, same(repeated), "left_semi").dropDuplicates(["content_key"]).select("content_key", "payload")
-    once.unionByName(again).write.parquet(f"{folder}/payloads")
+    if repeated.isEmpty():
+        once = named.join(revisits, same(revisits), "left_anti")
+    else:
+        others = revisits.unionByName(repeated)
+        again = named.join(repeated, same(repeated), "left_semi").dropDuplicates(["content_key"])
+        once = named.join(others, same(others), "left_anti").unionByName(again)
+    once.select("content_key", "payload").write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
