@@ -4,8 +4,8 @@ The vocabulary's pieces are found with a suffix array: the distinct words of a
 batch are laid end to end, their suffixes sorted, and every piece located by
 binary search, which gives the range of all its occurrences. These edges, put in
 order of their position, say which stretches of a word are pieces. The relaxation
-then joins neighbouring stretches, always the pair whose piece comes first in the
-vocabulary, until no two neighbours form a piece. That order is what byte-pair
+then joins neighbouring stretches, always the pair whose piece has the best score (the
+first such pair on a tie), until no two neighbours form a piece. That order is what byte-pair
 models are trained for; a best sum of scores would give other ids.
 
 A word here is a run of spaces with the text up to the next space. No piece
@@ -48,9 +48,10 @@ REMEMBERED = 400_000
 
 @dataclass
 class Vocabulary:
-    """Pieces by id: their text, or None for a byte or a control piece; and the ids of the 256 bytes."""
+    """Pieces by id: their text (None for a byte or a control piece) and score; and the ids of the 256 bytes."""
 
     pieces: list[str | None]
+    scores: list[float]
     byte_ids: list[int]
 
     @classmethod
@@ -62,6 +63,7 @@ class Vocabulary:
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) for i in ids]
         return cls(
             [None if s else model.id_to_piece(i) for i, s in zip(ids, special, strict=True)],
+            [model.get_score(i) for i in ids],
             [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)],
         )
 
@@ -107,12 +109,12 @@ def find_edges(joined: str, vocabulary: Vocabulary) -> dict[int, dict[int, int]]
     return edges
 
 
-def relax(begin: int, end: int, edges: dict[int, dict[int, int]]) -> list[tuple[int, int]]:
+def relax(begin: int, end: int, edges: dict[int, dict[int, int]], scores: list[float]) -> list[tuple[int, int]]:
     """Join the neighbours between two places until none form a piece; the (start, end) that remain."""
     none: dict[int, int] = {}
     after = {i: i + 1 for i in range(begin, end)}
     before = {i + 1: i for i in range(begin, end)}
-    queue = [(p, i, i + 2) for i in range(begin, end - 1) if (p := edges.get(i, none).get(i + 2)) is not None]
+    queue = [(-scores[p], i, i + 2) for i in range(begin, end - 1) if (p := edges.get(i, none).get(i + 2)) is not None]
     heapq.heapify(queue)
     while queue:
         _, start, stop = heapq.heappop(queue)
@@ -123,9 +125,9 @@ def relax(begin: int, end: int, edges: dict[int, dict[int, int]]) -> list[tuple[
         del after[middle]
         after[start], before[stop] = stop, start
         if start > begin and (p := edges.get(left := before[start], none).get(stop)) is not None:
-            heapq.heappush(queue, (p, left, stop))
+            heapq.heappush(queue, (-scores[p], left, stop))
         if stop < end and (p := edges.get(start, none).get(right := after[stop])) is not None:
-            heapq.heappush(queue, (p, start, right))
+            heapq.heappush(queue, (-scores[p], start, right))
     return sorted(after.items())
 
 
@@ -136,7 +138,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> Iterator[tuple[str
     at = 0
     for word in words:
         ids: list[int] = []
-        for start, stop in relax(at, at + len(word), edges):
+        for start, stop in relax(at, at + len(word), edges, vocabulary.scores):
             piece = edges.get(start, {}).get(stop)
             ids += [piece] if piece is not None else [vocabulary.byte_ids[b] for b in joined[start:stop].encode()]
         yield word, ids
