@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadastral.catalog import MAX_DATE, MIN_DATE, NULL_TOKENS
 
 # A capital value, after ',' became '.', must be a plain decimal number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 DATE_PATTERN = r"^[0-9]{8}$"
 
 

@@ -30,6 +30,6 @@ def expected_check_digits(basico: Column, ordem: Column) -> Column:
 def well_formed_key(basico: Column, ordem: Column, dv: Column) -> Column:
     """All three parts present and exactly 8, 4 and 2 ASCII digits."""
     return F.coalesce(
-        basico.rlike(r"^[0-9]{8}$") & ordem.rlike(r"^[0-9]{4}$") & dv.rlike(r"^[0-9]{2}$"),
+        basico.rlike(r"^[0-9]{8}\z") & ordem.rlike(r"^[0-9]{4}\z") & dv.rlike(r"^[0-9]{2}\z"),
         F.lit(False),
     )

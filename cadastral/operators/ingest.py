@@ -89,7 +89,7 @@ def record_checks(scanned: DataFrame, archives: DataFrame) -> DataFrame:
     meta = archives.select("path", "dataset")
     rec = scanned.where(F.col("record_no") > 0).join(meta, "path")
     declared = field_count(F.col("dataset"))
-    extra = F.filter(F.slice(F.col("fields"), declared + 1, 1 << 20), lambda x: x != "")
+    extra = F.filter(F.slice(F.col("fields"), declared + 1, F.size("fields")), lambda x: x != "")
     capital = null_if_token(F.get(F.col("fields"), 4))
     return rec.select(
         "path",

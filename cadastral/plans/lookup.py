@@ -199,8 +199,8 @@ def bulk_lookup(
     est, mu, cn, em, si, na = _inputs(t, same_snapshot)
     req = (
         requests.select(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
+            F.col("year").try_cast("int").alias("year"),
+            F.col("month").try_cast("int").alias("month"),
             F.col("cnpj_basico").cast("string").alias("cnpj_basico"),
         )
         .where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("cnpj_basico").isNotNull())
@@ -316,7 +316,7 @@ def bulk_json_export(
         F.to_json(F.struct("year", "month", "cnpj_basico", "json")).alias("value")
     ).write.mode("overwrite").text(target)
     schema = "year int, month int, cnpj_basico string, json string"
-    return spark.read.text(target).select(F.from_json("value", schema).alias("r")).select("r.*")
+    return spark.read.text(target).select(F.from_json("value", schema, {"maxStringLen": str(2**31 - 1)}).alias("r")).select("r.*")
 
 
 # Spark SQL statement of the lookup over the named views, with three bound
@@ -564,14 +564,14 @@ def validate_requests(spark: SparkSession, source_dir: str, requests: DataFrame)
     t = Tables(spark, source_dir)
     req = requests.select("year_text", "month_text", "key_text").distinct()
     valid = F.coalesce(
-        F.col("year_text").rlike(r"^[0-9]+$") & F.col("month_text").rlike(r"^[0-9]+$") & F.col("key_text").isNotNull(),
+        F.col("year_text").rlike(r"^[0-9]+\z") & F.col("month_text").rlike(r"^[0-9]+\z") & F.col("key_text").isNotNull(),
         F.lit(False),
     )
     req = req.select(
         "*",
         valid.alias("valid"),
-        F.when(valid, F.col("year_text").cast("int")).alias("y"),
-        F.when(valid, F.col("month_text").cast("int")).alias("m"),
+        F.when(valid, F.col("year_text").try_cast("int")).alias("y"),
+        F.when(valid, F.col("month_text").try_cast("int")).alias("m"),
     )
     asked = req.where("valid").select(F.col("y").alias("year"), F.col("m").alias("month"), F.col("key_text").alias("cnpj_basico")).distinct()
     est = t.typed("establishment_records").join(asked, ["year", "month", "cnpj_basico"], "left_semi")

@@ -76,7 +76,7 @@ def economic_groups(partners: DataFrame) -> DataFrame:
     owner = F.col("cpf_cnpj_do_socio")
     ownership = partners.where(
         (F.col("identificador_socio") == "1")
-        & owner.rlike(r"^[0-9]{14}$")
+        & owner.rlike(r"^[0-9]{14}\z")
         & F.col("cnpj_basico").isNotNull()
         & (F.substring(owner, 1, 8) != F.col("cnpj_basico"))
     ).select(
@@ -85,7 +85,7 @@ def economic_groups(partners: DataFrame) -> DataFrame:
     )
     comps = connected_components(person_edges.unionByName(ownership))
     companies = comps.where(F.col("node").startswith("C")).select(
-        F.substring("node", 2, 1 << 20).alias("cnpj_basico"), F.substring("component", 2, 1 << 20).alias("group_id")
+        F.expr("substring(node, 2)").alias("cnpj_basico"), F.expr("substring(component, 2)").alias("group_id")
     )
     sizes = companies.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return companies.join(sizes, "group_id").select("cnpj_basico", "group_id", "group_size")
@@ -119,12 +119,15 @@ class _Default:
 DEFAULT = _Default()
 
 
-def partner_lookup(spark: SparkSession, source_dir: str, year=None, month=None, key=DEFAULT) -> DataFrame:
+def partner_lookup(spark: SparkSession, source_dir: str, year=DEFAULT, month=DEFAULT, key=DEFAULT) -> DataFrame:
     """A company's partners in a month with role and country descriptions of
-    that month. Default key: the company with most partner rows that month;
-    a NULL key gives no rows."""
+    that month. Defaults: the latest month and the company with most partner
+    rows in it; a parameter that is None gives no rows."""
     t = Tables(spark, source_dir)
-    y, m = resolve_period(t.raw("partner_records"), year, month)
+    if year is None or month is None:
+        key = None
+    period = [None if p is DEFAULT else p for p in (year, month)]
+    y, m = resolve_period(t.raw("partner_records"), *period)
     if key is DEFAULT:
         key = _heaviest_partner_company(t, y, m)
     so = _month(t.typed("partner_records"), y, m)

@@ -114,13 +114,14 @@ def load_landing(
     store_dir: str,
     checkpoint_dir: str,
     status_dir: str,
-    retries: int = 2,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream until it has consumed everything landed, as a scheduled
     run does: a failed batch is retried (it then settles without redoing
-    work). Returns the last status per archive."""
-    for attempt in range(retries + 1):
+    work) for as long as runs settle archives that were open before. Returns
+    the last status per archive."""
+    settled = archive_statuses(spark, status_dir).count()
+    while True:
         query = start_landing_stream(
             spark, landing_dir, store_dir, checkpoint_dir, status_dir, True, max_files_per_trigger
         )
@@ -128,6 +129,7 @@ def load_landing(
             query.awaitTermination()
             break
         except StreamingQueryException:
-            if attempt == retries:
+            before, settled = settled, archive_statuses(spark, status_dir).count()
+            if settled == before:
                 raise
     return archive_statuses(spark, status_dir)
