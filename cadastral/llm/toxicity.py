@@ -37,7 +37,7 @@ from cadastral.llm.words import materialized, table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLE_ROWS = 6_000
-#: The sample's longest texts hold at most this many words in all; hash order decides which texts fit.
+#: Embeddings for whole words, and as many again for their first letters.
 BUCKETS = 1 << 15
 STEM = 5
 DIMENSIONS = 8
