@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,11 @@ BANDS = 25
 ROWS_PER_BAND = 5
 #: Times that every bucket gets a new head before its remaining pairs are compared.
 HEAD_TURNS = 3
-#: Packed minima: 16 to a 64-bit word.
+#: 64-bit words that hold the low bits of all minima.
 SIGNATURE_WORDS = HASHES * BITS // 64
+#: Shingles of the texts in one block when pairs are confirmed (8 bytes each), and the least number of blocks.
+BLOCK_SHINGLES = 1 << 20
+LEAST_BLOCKS = 6
 #: Texts handled at a time in a Python worker, by their bytes.
 CHUNK_BYTES = 2 << 20
 
@@ -98,10 +102,10 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _packed(minima: np.ndarray) -> np.ndarray:
-    """The low BITS of every minimum, side by side in 64-bit words."""
-    low = (minima & np.uint64((1 << BITS) - 1)).reshape(len(minima), SIGNATURE_WORDS, -1)
-    places = np.arange(low.shape[2], dtype=np.uint64) * np.uint64(BITS)
-    return np.bitwise_or.reduce(low << places, axis=2).view(np.int64)
+    """The low BITS of every minimum as bit planes: first the lowest bits of all minima, 64 to a word."""
+    planes = np.stack([minima >> np.uint64(k) & np.uint64(1) for k in range(BITS)], axis=1)
+    bits = planes.reshape(len(minima), SIGNATURE_WORDS, 64) << np.arange(64, dtype=np.uint64)
+    return np.bitwise_or.reduce(bits, axis=2).view(np.int64)
 
 
 def _bands(minima: np.ndarray) -> np.ndarray:
@@ -161,45 +165,67 @@ def _set_maker(size: int) -> Callable:
 
 
 def _confirmer(percent: int) -> Callable:
+    """Compare the pairs of a block; its sets come before its pairs."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sets = None, {}
         for b in batches:
             good = []
-            for i in range(b.num_rows):
-                x, y = b.column("x")[i].values.to_numpy(), b.column("y")[i].values.to_numpy()
+            src, dst = b.column("src").to_pylist(), b.column("dst").to_pylist()
+            for i, here in enumerate(zip(b.column("low").to_pylist(), b.column("high").to_pylist(), strict=True)):
+                if here != block:
+                    block, sets = here, {}
+                if dst[i] is None:
+                    sets[src[i]] = b.column("shingles")[i].values.to_numpy()
+                    continue
+                x, y = sets[src[i]], sets[dst[i]]
                 shared = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield b.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
+                if 100 * shared >= percent * (len(x) + len(y) - shared):
+                    good.append(i)
+            yield b.select(["src", "dst"]).take(pa.array(good, pa.int64()))
 
     return confirm
 
 
+def _differing(a: str, b: str) -> Column:
+    """In how many minima two packed signatures differ; minima differ where any of their low bits do."""
+    plane = HASHES // 64
+    total = F.lit(0)
+    for w in range(plane):
+        unlike = [F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i))) for i in range(w, SIGNATURE_WORDS, plane)]
+        total = total + F.bit_count(reduce(Column.bitwiseOR, unlike))
+    return total
+
+
 def _may_match(a: str, b: str, percent: int) -> Column:
     """Whether two packed signatures allow the similarity, four standard errors aside.
 
-    Minima differ where any of their low bits differ. Equal minima also occur by
-    chance, once in 2**BITS, which raises the expected share of equal ones.
+    Equal minima also occur by chance, once in 2**BITS, which raises the expected
+    share of equal ones.
     """
     chance = 1 / 2**BITS
     expected = percent / 100 * (1 - chance) + chance
     most = HASHES * (1 - expected + 4 * (expected * (1 - expected) / HASHES) ** 0.5)
-    lowest = sum(1 << (BITS * i) for i in range(64 // BITS))
-    differing = F.lit(0)
-    for w in range(SIGNATURE_WORDS):
-        x = F.col(f"{a}.signature")[w].bitwiseXOR(F.col(f"{b}.signature")[w])
-        any_bit = x
-        for shift in range(1, BITS):
-            any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differing = differing + F.bit_count(any_bit.bitwiseAND(F.lit(lowest)))
-    return differing <= int(most)
+    return _differing(a, b) <= int(most)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose full sets are similar enough."""
-    left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("y"))
-    kind = dict(pairs.dtypes)["src"]
-    both = materialized(pairs).join(left, "src").join(right, "dst").select("src", "dst", "x", "y")
-    return materialized(both.mapInArrow(_confirmer(percent), f"src {kind}, dst {kind}"))
+    """The pairs (src, dst) whose full sets are similar enough.
+
+    Texts are dealt into blocks of about BLOCK_SHINGLES, and a set is sent once to
+    each pair of blocks that needs it, not once for each pair of texts.
+    """
+    total = sets.agg(F.sum(F.size("shingles").cast("long"))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, -(-total // BLOCK_SHINGLES))
+    ends = [F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("src", "dst")]
+    kind, held = dict(pairs.dtypes)["src"], dict(sets.dtypes)["shingles"]
+    placed = materialized(pairs.select("src", "dst", F.least(*ends).alias("low"), F.greatest(*ends).alias("high")))
+    needed = placed.select("low", "high", F.explode(F.array("src", "dst")).alias("node")).distinct().join(sets, "node")
+    rows = needed.select("low", "high", F.col("node").alias("src"), F.lit(None).cast(kind).alias("dst"), "shingles").unionByName(
+        placed.withColumn("shingles", F.lit(None).cast(held))
+    )
+    sorted_blocks = rows.repartition("low", "high").sortWithinPartitions("low", "high", F.col("dst").asc_nulls_first())
+    return materialized(sorted_blocks.mapInArrow(_confirmer(percent), f"src {kind}, dst {kind}"))
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -235,21 +261,35 @@ def _head_links(members: DataFrame, signatures: DataFrame, links: DataFrame, par
 
 
 def _remaining_pairs(members: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of members of one bucket that no link has joined yet."""
+    """Likely pairs (src, dst) of members of one bucket that no link has joined yet.
+
+    The largest component of a bucket is never compared with itself, so a bucket of
+    many linked copies costs one comparison per copy and text outside. ``differing``
+    is small for the likeliest pairs; ``part`` is a component that the pair would join.
+    """
     split = members.join(parts, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("part"))
-    mixed = split.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = split.join(mixed.select("bucket"), "bucket", "left_semi").join(nodes, "node")
+    sizes = split.groupBy("bucket", "part").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
+    rest = split.join(mixed.where("parts > 1"), "bucket").join(nodes, "node")
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
     earlier = [F.slice(f"{side}.bands", F.lit(1), F.col("a.band")) for side in "ab"]
     alike = (
         (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.part") < F.col("b.part"))
+        & ((F.col("b.part") == F.col("b.main")) | (F.col("a.part") < F.col("b.part")))
         & (100 * F.least(a, b) >= percent * F.greatest(a, b))
         & _may_match("a", "b", percent)
         # A pair that shares several buckets comes out of the first one only.
         & ~F.arrays_overlap(*earlier)
     )
-    return rest.alias("a").join(rest.alias("b"), alike).select(*_pair("a.node", "b.node")).distinct()
+    pairs = rest.where("part != main").alias("a").join(rest.alias("b"), alike)
+    return pairs.select(*_pair("a.node", "b.node"), F.col("a.part").alias("part"), _differing("a", "b").alias("differing"))
+
+
+def _still_apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
+    ends = [parts.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part")) for end in ("src", "dst")]
+    placed = pairs.join(ends[0], "src", "left").join(ends[1], "dst", "left")
+    return placed.where(F.coalesce("src_part", "src") != F.coalesce("dst_part", "dst")).select("src", "dst")
 
 
 def near_duplicates(
@@ -291,10 +331,16 @@ def near_duplicates(
             break
         links = links.unionByName(found)
         parts = materialized(connected_components(links))
-    found = _confirmed(_remaining_pairs(members, nodes, parts, percent), sets, percent)
-    joined = parts if found.isEmpty() else materialized(connected_components(links.unionByName(found)))
-
-    groups = classes.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
+    remaining = materialized(_remaining_pairs(members, nodes, parts, percent))
+    # The likeliest pair of each component comes first: its link settles most of the others.
+    likeliest = remaining.groupBy("part").agg(F.min_by(F.struct("src", "dst"), F.struct("differing", "src", "dst")).alias("pair"))
+    for pairs in (lambda: likeliest.select("pair.*").distinct(), lambda: _still_apart(remaining, parts)):
+        found = _confirmed(pairs(), sets, percent)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            parts = materialized(connected_components(links))
+
+    groups = classes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sketches.join(groups, "set_key", "left").select(
         "doc_id",
         "n_shingles",
