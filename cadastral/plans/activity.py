@@ -262,7 +262,7 @@ def establishment_history(spark: SparkSession, source_dir: str, key=None) -> Dat
     if key is None:
         y, m = _period(t, "establishment_records", None, None)
         key = heaviest_company(t.raw("establishment_records"), y, m)
-    es = t.typed("establishment_records").where(F.col("cnpj_basico") == key)
+    es = t.typed_key("establishment_records", "cnpj_basico", key)
     return es.select(
         full_identifier().alias("cnpj"),
         "year",

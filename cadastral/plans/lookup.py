@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastral.catalog import CODE_TABLES, COMPANY_SIZE_LABELS, REGISTRATION_STATUS_LABELS
 from cadastral.operators.lookup import (
     LOOKUP_COLUMNS,
+    PROFILE_ORDER,
     enrich_establishments,
     expand_profile,
     profile_groups,
@@ -319,50 +321,57 @@ def bulk_json_export(
     return spark.read.text(target).select(F.from_json("value", schema, {"maxStringLen": str(2**31 - 1)}).alias("r")).select("r.*")
 
 
+def _label_map(labels: tuple[tuple[str, str], ...]) -> str:
+    return "map(" + ", ".join(f"'{code}', '{label}'" for code, label in labels) + ")"
+
+
 # Spark SQL statement of the lookup over the named views, with three bound
-# positional parameters: year, month and key.
-LOOKUP_STATEMENT = """
-WITH empresas_perfil AS (
-  SELECT em.cnpj_basico AS base_cnpj,
-         em.razao_social,
-         CASE em.porte_da_empresa WHEN '00' THEN 'Não informado' WHEN '01' THEN 'Micro empresa'
-              WHEN '03' THEN 'Empresa de pequeno porte' WHEN '05' THEN 'Demais' END AS porte,
-         na.descricao,
-         si.opcao_pelo_simples,
-         si.opcao_pelo_mei
-  FROM empresas em
-  LEFT JOIN simples si ON em.cnpj_basico = si.cnpj_basico
-  LEFT JOIN naturezas na ON na.codigo = em.natureza_juridica
+# positional parameters: year, month and key. Only the company asked for is
+# grouped and numbered. Repeated matches travel through the joins as counts and
+# become rows at the end.
+LOOKUP_STATEMENT = f"""
+WITH asked AS (
+  SELECT * FROM estabelecimentos WHERE year = ? AND month = ? AND cnpj_basico = ?
+),
+places AS (SELECT codigo, descricao AS place, count(*) AS place_rows FROM municipios GROUP BY ALL),
+activities AS (SELECT codigo, descricao AS activity, count(*) AS activity_rows FROM cnaes GROUP BY ALL),
+forms AS (SELECT codigo, descricao, count(*) AS form_rows FROM naturezas GROUP BY ALL),
+regimes AS (
+  SELECT cnpj_basico, opcao_pelo_simples, opcao_pelo_mei, count(*) AS regime_rows FROM simples
+  WHERE cnpj_basico IN (SELECT cnpj_basico FROM asked) GROUP BY ALL
 ),
-empresas_num AS (
-  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY base_cnpj ORDER BY razao_social ASC NULLS LAST,
-         porte ASC NULLS LAST, descricao ASC NULLS LAST, opcao_pelo_simples ASC NULLS LAST,
-         opcao_pelo_mei ASC NULLS LAST) AS BIGINT) AS num
-  FROM empresas_perfil
+profiles AS (
+  SELECT empresas.cnpj_basico AS base_cnpj, razao_social, descricao, opcao_pelo_simples, opcao_pelo_mei,
+         try_element_at({_label_map(COMPANY_SIZE_LABELS)}, porte_da_empresa) AS porte,
+         sum(coalesce(regime_rows, 1) * coalesce(form_rows, 1)) AS profile_rows
+  FROM empresas
+  LEFT JOIN regimes ON regimes.cnpj_basico = empresas.cnpj_basico
+  LEFT JOIN forms ON codigo = natureza_juridica
+  WHERE empresas.cnpj_basico IN (SELECT cnpj_basico FROM asked)
+  GROUP BY ALL
+),
+numbered AS (
+  SELECT *, sum(profile_rows) OVER (
+    PARTITION BY base_cnpj
+    ORDER BY {", ".join(f"{c} NULLS LAST" for c in PROFILE_ORDER)}
+    ROWS UNBOUNDED PRECEDING) AS last_num
+  FROM profiles
 )
-SELECT concat_ws('', es.cnpj_basico, es.cnpj_ordem, es.cnpj_dv) AS cnpj,
-       es.nome_fantasia,
-       CASE es.situacao_cadastral WHEN '01' THEN 'Nula' WHEN '02' THEN 'Ativa' WHEN '03' THEN 'Suspensa'
-            WHEN '04' THEN 'Inapta' WHEN '08' THEN 'Baixada' END AS situacao,
-       es.data_situacao_cadastral,
-       concat_ws('', es.logradouro, ' ', es.numero, ' ', es.complemento) AS endereco,
-       es.cep,
-       es.uf,
-       concat_ws('', es.ddd_1, ' ', es.telefone_1) AS telefone,
-       mu.descricao AS municipio,
-       cn.descricao AS cnae,
-       em.base_cnpj,
-       em.razao_social,
-       em.porte,
-       em.descricao,
-       em.opcao_pelo_simples,
-       em.opcao_pelo_mei,
-       em.num
-FROM estabelecimentos es
-LEFT JOIN municipios mu ON mu.codigo = es.municipio
-LEFT JOIN cnaes cn ON cn.codigo = es.cnae_fiscal_principal
-LEFT JOIN empresas_num em ON em.base_cnpj = es.cnpj_basico
-WHERE es.year = ? AND es.month = ? AND es.cnpj_basico = ?
+SELECT concat_ws('', cnpj_basico, cnpj_ordem, cnpj_dv) AS cnpj,
+       nome_fantasia,
+       try_element_at({_label_map(REGISTRATION_STATUS_LABELS)}, situacao_cadastral) AS situacao,
+       data_situacao_cadastral,
+       concat_ws('', logradouro, ' ', numero, ' ', complemento) AS endereco,
+       cep, uf,
+       concat_ws('', ddd_1, ' ', telefone_1) AS telefone,
+       place AS municipio, activity AS cnae,
+       base_cnpj, razao_social, porte, descricao, opcao_pelo_simples, opcao_pelo_mei, num
+FROM asked
+LEFT JOIN numbered ON base_cnpj = cnpj_basico
+LEFT JOIN places ON places.codigo = municipio
+LEFT JOIN activities ON activities.codigo = cnae_fiscal_principal
+LATERAL VIEW OUTER explode(sequence(last_num - profile_rows + 1, last_num)) AS num
+LATERAL VIEW explode(sequence(1, coalesce(place_rows, 1) * coalesce(activity_rows, 1))) AS copy
 """
 
 LOOKUP_VIEWS = {
@@ -379,7 +388,8 @@ def register_views(spark: SparkSession, source_dir: str) -> None:
     """Expose the typed tables as the temp views the lookup statement names."""
     t = Tables(spark, source_dir)
     for view, table in LOOKUP_VIEWS.items():
-        t.typed(table, strict=False).createOrReplaceTempView(view)
+        typed = t.typed if table in CODE_TABLES else t.typed_keyed
+        typed(table, strict=False).createOrReplaceTempView(view)
 
 
 def run_statement(spark: SparkSession, statement: str, params: list) -> DataFrame:
@@ -402,45 +412,59 @@ def parameterized_sql_lookup(
     return run_statement(spark, LOOKUP_STATEMENT, args)
 
 
-def _lookup_reference_sql(requests: str, prefix: str, same_snapshot: bool = False) -> str:
+def _profile_rows_sql(period: str) -> str:
+    """Reference SQL: WITH entries up to profile_rows, the numbered profile rows of
+    every company. ``period`` is ", year, month" to match within a month, else empty."""
+    return f"""
+regimes AS (SELECT cnpj_basico{period}, opcao_pelo_simples, opcao_pelo_mei FROM t_tax_elections),
+forms AS (SELECT codigo AS natureza_juridica{period}, descricao FROM t_legal_form_codes),
+profiles AS (
+  SELECT cnpj_basico{period}, razao_social, {q.decode_size('porte_da_empresa')} AS porte, descricao,
+         opcao_pelo_simples, opcao_pelo_mei, count(*) AS repeats
+  FROM t_company_records LEFT JOIN regimes USING (cnpj_basico{period}) LEFT JOIN forms USING (natureza_juridica{period})
+  GROUP BY ALL
+),
+numbered AS (
+  SELECT *, CAST(sum(repeats) OVER (PARTITION BY cnpj_basico{period}
+    ORDER BY {", ".join(f"{c} NULLS LAST" for c in PROFILE_ORDER)} ROWS UNBOUNDED PRECEDING) AS BIGINT) AS last_num
+  FROM profiles
+),
+profile_rows AS (
+  SELECT cnpj_basico{period}, cnpj_basico AS base_cnpj, {", ".join(PROFILE_ORDER)},
+         unnest(range(last_num - repeats + 1, last_num + 1)) AS num
+  FROM numbered
+)"""
+
+
+def _lookup_reference_sql(requests: str, prefix: str, same_snapshot: bool = False, by_key: bool = True) -> str:
     """Reference SQL of the lookup family over the raw tables (DuckDB dialect).
 
     ``requests`` is a CTE body yielding (y, m, k); the result holds the lookup
-    rows of each request, preceded by ``prefix`` columns.
+    rows of each request, preceded by ``prefix`` columns. Without ``by_key``
+    a request asks for its whole month.
     """
-    period_si = "AND em.year = si.year AND em.month = si.month" if same_snapshot else ""
-    period_na = "AND em.year = na.year AND em.month = na.month" if same_snapshot else ""
-    part = "em.cnpj_basico, em.year, em.month" if same_snapshot else "em.cnpj_basico"
-    period_p = "AND pr.year = es.year AND pr.month = es.month" if same_snapshot else ""
-    period_mu = "AND mu.year = es.year AND mu.month = es.month" if same_snapshot else ""
-    period_cn = "AND cn.year = es.year AND cn.month = es.month" if same_snapshot else ""
-    size = q.decode_size("em.porte_da_empresa")
+    period = ", year, month" if same_snapshot else ""
     return f"""
 WITH {q.typed_ctes(*LOOKUP_TABLES)},
 {q.latest_period_cte()},
 req AS ({requests}),
-pr AS (
-  SELECT em.cnpj_basico AS base_cnpj, em.year, em.month, em.razao_social, {size} AS porte,
-         na.descricao, si.opcao_pelo_simples, si.opcao_pelo_mei,
-         CAST(ROW_NUMBER() OVER (PARTITION BY {part} ORDER BY em.razao_social ASC NULLS LAST,
-           {size} ASC NULLS LAST, na.descricao ASC NULLS LAST, si.opcao_pelo_simples ASC NULLS LAST,
-           si.opcao_pelo_mei ASC NULLS LAST) AS BIGINT) AS num
-  FROM t_company_records em
-  LEFT JOIN t_tax_elections si ON em.cnpj_basico = si.cnpj_basico {period_si}
-  LEFT JOIN t_legal_form_codes na ON na.codigo = em.natureza_juridica {period_na}
+places AS (SELECT codigo AS municipio{period}, descricao AS place FROM t_municipality_codes),
+activities AS (SELECT codigo AS cnae_fiscal_principal{period}, descricao AS activity FROM t_activity_codes),
+{_profile_rows_sql(period)},
+asked AS (
+  SELECT * FROM t_establishment_records
+  WHERE ({"year, month, cnpj_basico" if by_key else "year, month"}) IN (SELECT {"(y, m, k)" if by_key else "(y, m)"} FROM req)
 )
 SELECT {prefix}
-       concat(es.cnpj_basico, es.cnpj_ordem, es.cnpj_dv) AS cnpj, es.nome_fantasia,
-       {q.decode_status('es.situacao_cadastral')} AS situacao, es.data_situacao_cadastral,
-       concat(es.logradouro, ' ', es.numero, ' ', es.complemento) AS endereco, es.cep, es.uf,
-       concat(es.ddd_1, ' ', es.telefone_1) AS telefone,
-       mu.descricao AS municipio, cn.descricao AS cnae, pr.base_cnpj, pr.razao_social, pr.porte,
-       pr.descricao, pr.opcao_pelo_simples, pr.opcao_pelo_mei, pr.num
-FROM t_establishment_records es
-JOIN req ON es.year = req.y AND es.month = req.m AND es.cnpj_basico = req.k
-LEFT JOIN t_municipality_codes mu ON mu.codigo = es.municipio {period_mu}
-LEFT JOIN t_activity_codes cn ON cn.codigo = es.cnae_fiscal_principal {period_cn}
-LEFT JOIN pr ON pr.base_cnpj = es.cnpj_basico {period_p}
+       concat(cnpj_basico, cnpj_ordem, cnpj_dv) AS cnpj, nome_fantasia,
+       {q.decode_status('situacao_cadastral')} AS situacao, data_situacao_cadastral,
+       concat(logradouro, ' ', numero, ' ', complemento) AS endereco, cep, uf,
+       concat(ddd_1, ' ', telefone_1) AS telefone, place AS municipio, activity AS cnae,
+       base_cnpj, {", ".join(PROFILE_ORDER)}, num
+FROM asked
+LEFT JOIN profile_rows USING (cnpj_basico{period})
+LEFT JOIN places USING (municipio{period})
+LEFT JOIN activities USING (cnae_fiscal_principal{period})
 """
 
 
@@ -467,11 +491,11 @@ ESTABLISHMENT_LOOKUP_SQL = _lookup_reference_sql(_HEAVIEST_REQUEST, "")
 ESTABLISHMENT_LOOKUP_SAME_SNAPSHOT_SQL = _lookup_reference_sql(_HEAVIEST_REQUEST, "", same_snapshot=True)
 # Reference SQL: every company key of the latest month's establishments.
 WHOLE_MONTH_LOOKUP_SQL = _lookup_reference_sql(
-    _MONTH_KEYS_REQUEST, "es.year, es.month, es.cnpj_basico,"
+    _MONTH_KEYS_REQUEST, "year, month, cnpj_basico,"
 )
 # Reference SQL: every company key of the latest month's company records.
 BULK_ESTABLISHMENT_LOOKUP_SQL = _lookup_reference_sql(
-    _COMPANY_REQUESTS, "es.year, es.month, es.cnpj_basico,"
+    _COMPANY_REQUESTS, "year, month, cnpj_basico,"
 )
 
 
@@ -601,8 +625,8 @@ GROUP BY e.cnpj_basico
 
 # Reference SQL: lookup rows per establishment identity, by building both lookups.
 LOOKUP_FANOUT_REPORT_SQL = f"""
-WITH ref AS ({_lookup_reference_sql('SELECT p.y, p.m, NULL AS k FROM p', "es.cnpj_basico AS k_b, es.cnpj_ordem AS k_o, es.cnpj_dv AS k_d,").replace("AND es.cnpj_basico = req.k", "")}),
-same AS ({_lookup_reference_sql('SELECT p.y, p.m, NULL AS k FROM p', "es.cnpj_basico AS k_b, es.cnpj_ordem AS k_o, es.cnpj_dv AS k_d,", same_snapshot=True).replace("AND es.cnpj_basico = req.k", "")}),
+WITH ref AS ({_lookup_reference_sql('SELECT p.y, p.m, NULL AS k FROM p', "cnpj_basico AS k_b, cnpj_ordem AS k_o, cnpj_dv AS k_d,", by_key=False)}),
+same AS ({_lookup_reference_sql('SELECT p.y, p.m, NULL AS k FROM p', "cnpj_basico AS k_b, cnpj_ordem AS k_o, cnpj_dv AS k_d,", same_snapshot=True, by_key=False)}),
 {q.typed_ctes('establishment_records')}, {q.latest_period_cte()},
 ids AS (SELECT cnpj_basico, cnpj_ordem, cnpj_dv, count(*) AS input_rows FROM t_establishment_records e, p
         WHERE e.year = p.y AND e.month = p.m GROUP BY ALL),
@@ -618,29 +642,19 @@ LEFT JOIN s ON s.k_b IS NOT DISTINCT FROM ids.cnpj_basico AND s.k_o IS NOT DISTI
 """
 
 
-def _profile_reference_sql(same_snapshot: bool) -> str:
-    size = q.decode_size("em.porte_da_empresa")
-    period = "AND em.year = {a}.year AND em.month = {a}.month" if same_snapshot else ""
-    part = "em.cnpj_basico, em.year, em.month" if same_snapshot else "em.cnpj_basico"
-    head = "em.year, em.month, " if same_snapshot else ""
+def _profile_reference_sql(period: str = "") -> str:
     return f"""
-WITH {q.typed_ctes('company_records', 'tax_elections', 'legal_form_codes')}
-SELECT {head}em.cnpj_basico AS base_cnpj, em.razao_social, {size} AS porte, na.descricao,
-       si.opcao_pelo_simples, si.opcao_pelo_mei,
-       CAST(ROW_NUMBER() OVER (PARTITION BY {part} ORDER BY em.razao_social ASC NULLS LAST, {size} ASC NULLS LAST,
-         na.descricao ASC NULLS LAST, si.opcao_pelo_simples ASC NULLS LAST, si.opcao_pelo_mei ASC NULLS LAST) AS BIGINT)
-         AS empresa_num
-FROM t_company_records em
-LEFT JOIN t_tax_elections si ON em.cnpj_basico = si.cnpj_basico {period.format(a='si')}
-LEFT JOIN t_legal_form_codes na ON na.codigo = em.natureza_juridica {period.format(a='na')}
+WITH {q.typed_ctes('company_records', 'tax_elections', 'legal_form_codes')},
+{_profile_rows_sql(period)}
+SELECT {period.lstrip(", ") + "," if period else ""} base_cnpj, {", ".join(PROFILE_ORDER)}, num AS empresa_num FROM profile_rows
 """
 
 
 # Reference SQL of the two profile forms.
-COMPANY_PROFILE_SQL = _profile_reference_sql(False)
-COMPANY_PROFILE_SAME_SNAPSHOT_SQL = _profile_reference_sql(True)
+COMPANY_PROFILE_SQL = _profile_reference_sql()
+COMPANY_PROFILE_SAME_SNAPSHOT_SQL = _profile_reference_sql(", year, month")
 
 # Reference SQL: same-month enrichment of every establishment row of the latest month.
 WHOLE_MONTH_ENRICHED_EXPORT_SQL = _lookup_reference_sql(
-    "SELECT p.y, p.m, NULL AS k FROM p", "es.year, es.month, es.cnpj_basico,", same_snapshot=True
-).replace("AND es.cnpj_basico = req.k", "")
+    "SELECT p.y, p.m, NULL AS k FROM p", "year, month, cnpj_basico,", same_snapshot=True, by_key=False
+)

@@ -130,8 +130,7 @@ def partner_lookup(spark: SparkSession, source_dir: str, year=DEFAULT, month=DEF
     y, m = resolve_period(t.raw("partner_records"), *period)
     if key is DEFAULT:
         key = _heaviest_partner_company(t, y, m)
-    so = _month(t.typed("partner_records"), y, m)
-    so = so.where(F.col("cnpj_basico") == key) if key is not None else so.where(F.lit(False))
+    so = t.typed_key("partner_records", "cnpj_basico", key, year=y, month=m)
     roles = _month(t.typed("partner_role_codes"), y, m).select(
         F.col("codigo").alias("q_codigo"), F.col("descricao").alias("qualificacao")
     )

@@ -14,8 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.catalog import ALL_TABLES, NULL_TOKENS, Dataset, dataset
-from cadastral.functions.cleaning import lenient_date, null_if_token, strict_capital
+from cadastral.catalog import NULL_TOKENS, Dataset, dataset
+from cadastral.functions.cleaning import is_null_token, lenient_date, null_if_token, strict_capital
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -93,5 +93,17 @@ class Tables:
             cond = cond & (F.col("year") == int(year)) & (F.col("month") == int(month))
         return type_records(raw.where(cond), table, strict)
 
-    def tables(self) -> tuple[str, ...]:
-        return ALL_TABLES
+    def typed_keyed(self, table: str, column: str = "cnpj_basico", strict: bool = True) -> DataFrame:
+        """The typed table, open to filters on a text key that is not known yet.
+
+        Rows with a key keep the raw column, so an equality filter on the result
+        reaches the Parquet scan; such a filter drops the scan of the other rows.
+        """
+        raw, ds = self.raw(table), dataset(table)
+        without = F.coalesce(is_null_token(column), F.lit(True))
+
+        def typed(rows: DataFrame, key: Column) -> DataFrame:
+            columns = zip(ds.column_names, typed_columns(ds, strict), strict=True)
+            return rows.select(*[key.alias(n) if n == column else c for n, c in columns], F.col("year").cast("int"), F.col("month").cast("int"))
+
+        return typed(raw.where(~without), F.col(column)).unionByName(typed(raw.where(without), F.lit(None).cast("string")))

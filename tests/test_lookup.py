@@ -120,3 +120,11 @@ def test_plan_prunes_and_pushes_the_key(spark, sf001):
     est_scan = [s for s in keyed if "establishment_records" in s][0]
     assert "IsNotNull(year)" in est_scan and "IsNotNull(month)" in est_scan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_sql_lookup_equals_lookup(spark, scratch_dir):
+    src = _source(spark, os.path.join(scratch_dir, "src"), [(2025, 8), (2025, 9)])
+    for key in ("00000001", "00000002", "1' OR '1'='1", None):
+        found = L.parameterized_sql_lookup(spark, src, 2025, 9, key)
+        assert found.columns == list(L.LOOKUP_COLUMNS)
+        assert sorted(map(str, found.collect())) == sorted(map(str, L.lookup(spark, src, 2025, 9, key).collect()))
