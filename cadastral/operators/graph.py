@@ -46,6 +46,16 @@ def _small_star(e: DataFrame) -> DataFrame:
     )
 
 
+def _all_stars(e: DataFrame) -> bool:
+    """Whether every edge leads from a component's smallest node straight to another of its nodes."""
+    ends = e.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        e.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    nodes = ends.groupBy("node").agg(F.max("up").alias("up"), F.sum("down").alias("down"))
+    # A node below another one has that one edge only, and no edge down.
+    return not nodes.agg(F.max((F.col("down") > 0) & (F.col("up") + F.col("down") > 1))).first()[0]
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node that has an edge; component is the
     smallest node id of the node's connected component.
@@ -54,11 +64,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     e = _canonical(edges, src, dst).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.count() == e.count() and nxt.exceptAll(e).isEmpty():
-            e = nxt
+        if _all_stars(e):
             break
-        e = nxt
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every edge joins a node to its component's minimum.
