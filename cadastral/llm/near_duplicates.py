@@ -209,14 +209,17 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return _differing(a, b) <= int(most)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _block_count(sets: DataFrame) -> int:
+    total = sets.agg(F.sum(F.size("shingles").cast("long"))).first()[0] or 0
+    return max(LEAST_BLOCKS, -(-total // BLOCK_SHINGLES))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, blocks: int, percent: int) -> DataFrame:
     """The pairs (src, dst) whose full sets are similar enough.
 
-    Texts are dealt into blocks of about BLOCK_SHINGLES, and a set is sent once to
+    Texts are dealt into ``blocks`` of about BLOCK_SHINGLES, and a set is sent once to
     each pair of blocks that needs it, not once for each pair of texts.
     """
-    total = sets.agg(F.sum(F.size("shingles").cast("long"))).first()[0] or 0
-    blocks = max(LEAST_BLOCKS, -(-total // BLOCK_SHINGLES))
     ends = [F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("src", "dst")]
     kind, held = dict(pairs.dtypes)["src"], dict(sets.dtypes)["shingles"]
     placed = materialized(pairs.select("src", "dst", F.least(*ends).alias("low"), F.greatest(*ends).alias("high")))
@@ -228,6 +231,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialized(sorted_blocks.mapInArrow(_confirmer(percent), f"src {kind}, dst {kind}"))
 
 
+def _joined(parts: DataFrame, found: DataFrame) -> DataFrame:
+    """The components (node, component) after new links; each old one goes in as a star, not with all its links."""
+    stars = parts.select(F.col("component").alias("src"), F.col("node").alias("dst"))
+    return materialized(connected_components(stars.unionByName(found)))
+
+
 def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
@@ -322,23 +331,23 @@ def near_duplicates(
         docs.join(sharing, "doc_id", "left_semi").mapInArrow(_set_maker(shingle_words), f"node {kind}, shingles array<bigint>")
     )
 
+    blocks = _block_count(sets)
     signatures = nodes.select("node", "signature")
     links = members.select(F.col("node").alias("src"), F.col("node").alias("dst")).limit(0)
     parts = members.select("node", F.col("node").alias("component")).limit(0)
     for turn in range(HEAD_TURNS):
-        found = _confirmed(_head_links(members, signatures, links, parts, turn, percent), sets, percent)
+        found = _confirmed(_head_links(members, signatures, links, parts, turn, percent), sets, blocks, percent)
         if found.isEmpty():
             break
         links = links.unionByName(found)
-        parts = materialized(connected_components(links))
+        parts = _joined(parts, found)
     remaining = materialized(_remaining_pairs(members, nodes, parts, percent))
     # The likeliest pair of each component comes first: its link settles most of the others.
     likeliest = remaining.groupBy("part").agg(F.min_by(F.struct("src", "dst"), F.struct("differing", "src", "dst")).alias("pair"))
     for pairs in (lambda: likeliest.select("pair.*").distinct(), lambda: _still_apart(remaining, parts)):
-        found = _confirmed(pairs(), sets, percent)
+        found = _confirmed(pairs(), sets, blocks, percent)
         if not found.isEmpty():
-            links = links.unionByName(found)
-            parts = materialized(connected_components(links))
+            parts = _joined(parts, found)
 
     groups = classes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sketches.join(groups, "set_key", "left").select(
