@@ -6,7 +6,8 @@ For each archive of the requested months the load decides, in order:
   (a partition folder with at least one Parquet file);
 * ``failed`` when the archive is not a readable ZIP, a record has a
   non-empty field beyond the dataset's declared count, or a company capital
-  is not a plain decimal number after ',' became '.';
+  is not a plain decimal number after ',' became '.', or its table cannot be
+  written (the other tables still load);
 * ``loaded`` otherwise, with the number of records written.
 
 Default names without an archive in a month are reported ``missing``.
@@ -21,6 +22,7 @@ failed archive or a failed job leaves no partial partition.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -36,6 +38,8 @@ from cadastral.sources.archives import scan_zip_records
 from cadastral.sources.tables import type_records
 from cadastral.workspace import run_folder
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -165,6 +169,7 @@ def ingest_archives(
     store_dir: str,
     months: list[tuple[int, int]] | None = None,
     default_names: tuple[str, ...] = DEFAULT_ARCHIVE_NAMES,
+    reload: bool = False,
     write_threads: int = 16,
 ) -> DataFrame:
     """Load landed archives into ``<store_dir>/<Name>/year=Y/month=M``.
@@ -172,7 +177,8 @@ def ingest_archives(
     ``archives`` holds ``path`` and either ``content`` (the ZIP bytes) or
     nothing else (archives are then opened by path). ``months`` limits the
     load to those (year, month) pairs; by default every month found in the
-    paths is loaded. Returns one status row per archive plus ``missing`` rows
+    paths is loaded. ``reload`` also loads archives whose month is stored, and
+    replaces that month. Returns one status row per archive plus ``missing`` rows
     for default names absent in a loaded month (STATUS_SCHEMA).
     """
     arch = with_archive_fields(archives).where(F.col("name").isNotNull())
@@ -185,7 +191,7 @@ def ingest_archives(
     month_set = sorted({(r["year"], r["month"]) for r in listing} | set(months or []))
 
     outcomes: list[ArchiveOutcome] = []
-    stored = loaded_months(spark, store_dir)
+    stored = {} if reload else loaded_months(spark, store_dir)
     to_load = []
     for r in listing:
         if (r["year"], r["month"]) in stored.get(r["name"], set()):
@@ -230,13 +236,22 @@ def ingest_archives(
                 )
         records = scanned.where(F.col("record_no") > 0).join(meta, "path")
 
-        def write(name: str) -> None:
+        def written(name: str) -> bool:
             rows = good[name]
             part = records.where(F.col("path").isin([r["path"] for r in rows]))
-            write_partitioned(typed_from_records(part, name), f"{store_dir}/{name}")
-
+            try:
+                write_partitioned(typed_from_records(part, name), f"{store_dir}/{name}")
+            except Exception:
+                log.exception("%s could not be written", name)
+                return False
+            return True
+
+        names = sorted(good)
         with ThreadPoolExecutor(max_workers=max(1, write_threads)) as pool:
-            list(pool.map(write, sorted(good)))
+            unwritten = {n for n, done in zip(names, pool.map(written, names), strict=True) if not done}
+        for o in outcomes:
+            if o.status == "loaded" and o.name in unwritten:
+                o.status, o.rows = "failed", None
 
     present = {(o.name, o.year, o.month) for o in outcomes}
     for y, m in month_set:

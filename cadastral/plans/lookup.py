@@ -24,6 +24,7 @@ from cadastral.plans import sqltext as q
 from cadastral.plans.params import heaviest_company, resolve_period
 from cadastral.sinks.parquet import write_partitioned
 from cadastral.sinks.json_records import json_array, record_object
+from cadastral.sources.store import StoredTables
 from cadastral.sources.tables import Tables
 from cadastral.workspace import run_folder
 
@@ -85,7 +86,11 @@ def lookup(
 
     A NULL parameter gives no rows with the full schema.
     """
-    t = Tables(spark, source_dir)
+    return answer(Tables(spark, source_dir), year, month, key, same_snapshot)
+
+
+def answer(t: Tables | StoredTables, year, month, key, same_snapshot: bool = False) -> DataFrame:
+    """The lookup of one company over raw or stored tables."""
     if year is None or month is None or key is None:
         est, mu, cn, em, si, na = _inputs(t, same_snapshot)
         est = est.where(F.lit(False))
@@ -242,6 +247,11 @@ def whole_month_lookup(spark: SparkSession, source_dir: str, year=DEFAULT, month
     with the registry's cross-month enrichment."""
     t = Tables(spark, source_dir)
     year, month, _ = _params(t, year, month, None, want_key=False)
+    return answer_month(t, year, month)
+
+
+def answer_month(t: Tables | StoredTables, year: int, month: int) -> DataFrame:
+    """The lookups of all companies of one month over raw or stored tables."""
     est, mu, cn, em, si, na = _inputs(t, False)
     est = est.where(
         (F.col("year") == int(year)) & (F.col("month") == int(month)) & F.col("cnpj_basico").isNotNull()
@@ -321,6 +331,21 @@ def bulk_json_export(
     return spark.read.text(target).select(F.from_json("value", schema, {"maxStringLen": str(2**31 - 1)}).alias("r")).select("r.*")
 
 
+def lookup_json_lines_export(
+    spark: SparkSession, source_dir: str, year=DEFAULT, month=DEFAULT, output_dir: str | None = None
+) -> DataFrame:
+    """The answers to a month's lookup requests as JSON lines, one object per result row.
+
+    Every line names its request (year, month, cnpj_basico), so a company of any
+    size is written by many tasks. Returns the lines as written, with their request.
+    """
+    rows = bulk_lookup(spark, source_dir, company_requests(spark, source_dir, year, month))
+    target = output_dir or run_folder(spark, "json_lines")
+    rows.select(record_object(rows, rows.columns).alias("value")).write.text(target)
+    request = F.from_json("value", "year int, month int, cnpj_basico string", {"maxStringLen": str(2**31 - 1)})
+    return spark.read.text(target).select(request.alias("r"), F.col("value").alias("json")).select("r.*", "json")
+
+
 def _label_map(labels: tuple[tuple[str, str], ...]) -> str:
     return "map(" + ", ".join(f"'{code}', '{label}'" for code, label in labels) + ")"
 
@@ -381,6 +406,9 @@ LOOKUP_VIEWS = {
     "empresas": "company_records",
     "simples": "tax_elections",
     "naturezas": "legal_form_codes",
+    "socios": "partner_records",
+    "qualificacoes": "partner_role_codes",
+    "paises": "country_codes",
 }
 
 

@@ -15,19 +15,25 @@ Guarantees:
 * a batch in which an archive failed ends with an error after every archive
   of the batch was tried and the statuses were written, so the scheduler
   sees the failure; the retried batch settles without redoing any work;
-* an archive whose name already holds its month in the store is reported
-  ``skipped`` and writes nothing.
+* an archive replaced at its path counts as new content: the file source does not
+  report it again, so each run of ``load_landing`` ends with the files of the
+  folder that the status table does not know yet. It replaces the stored month.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException, StreamingQueryException
 
 from cadastral.operators.ingest import STATUS_SCHEMA, ingest_archives
+from cadastral.sources.archives import list_files
 
 STATUS_COLUMNS = [f.name for f in STATUS_SCHEMA.fields]
+#: Stands for the batch number of archives that were replaced at their path.
+REPLACED = -1
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -54,7 +60,7 @@ def _process_batch(spark: SparkSession, store_dir: str, status_dir: str):
             )
         if files.isEmpty():
             return
-        statuses = ingest_archives(spark, files.select("path"), store_dir, months=None, default_names=())
+        statuses = ingest_archives(spark, files.select("path"), store_dir, months=None, default_names=(), reload=True)
         out = statuses.join(files, "path").select(
             *STATUS_COLUMNS,
             F.col("modificationTime").alias("file_time"),
@@ -104,7 +110,7 @@ def archive_statuses(spark: SparkSession, status_dir: str) -> DataFrame:
     settled = _settled(spark, status_dir)
     if settled is None:
         return spark.createDataFrame([], STATUS_SCHEMA)
-    w = Window.partitionBy("path").orderBy(F.col("epoch").desc(), F.col("settled_at").desc())
+    w = Window.partitionBy("path").orderBy(F.col("settled_at").desc(), F.col("epoch").desc())
     return settled.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(*STATUS_COLUMNS)
 
 
@@ -118,8 +124,8 @@ def load_landing(
 ) -> DataFrame:
     """Run the stream until it has consumed everything landed, as a scheduled
     run does: a failed batch is retried (it then settles without redoing
-    work) for as long as runs settle archives that were open before. Returns
-    the last status per archive."""
+    work) for as long as runs settle archives that were open before. Archives
+    replaced since their last run follow. Returns the last status per archive."""
     settled = archive_statuses(spark, status_dir).count()
     while True:
         query = start_landing_stream(
@@ -132,4 +138,7 @@ def load_landing(
             before, settled = settled, archive_statuses(spark, status_dir).count()
             if settled == before:
                 raise
+    files = list_files(spark, landing_dir, "*.zip")
+    with suppress(ArchivesFailed):  # their statuses tell
+        _process_batch(spark, store_dir, status_dir)(files, REPLACED)
     return archive_statuses(spark, status_dir)

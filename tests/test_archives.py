@@ -151,3 +151,9 @@ def test_landing_stream_loads_each_archive_once(spark, scratch_dir):
     assert {(r["path"].split("landing/")[-1], r["status"], r["rows"]) for r in second} >= {("2025-06/Cnaes.zip", "loaded", 2)}
     third = load_landing(spark, *args).collect()
     assert sorted(map(tuple, third)) == sorted(map(tuple, second))
+    # The broken archive is replaced at its path, and a loaded one by a longer one.
+    land("10", "Paises", _zip([("P", b'"105";"BRASIL"\n')]))
+    land("10", "Cnaes", _zip([("C", b'"1";"A"\n"2";"B"\n"3";"C"\n')]))
+    fourth = load_landing(spark, *args).where("month = 10")
+    assert _status(fourth) == {"Cnaes": ("loaded", 3), "Paises": ("loaded", 1)}
+    assert spark.read.parquet(f"{work}/store/Cnaes").where("month = 10").count() == 3
