@@ -65,11 +65,12 @@ def _shingles(df: DataFrame, keep: list[str], words: str, size: int) -> DataFram
 def _candidates(documents: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     """(text_key, start, n): places where a window's rarest shingle occurs and the window fits.
 
-    Lower-casing goes beyond A-Z here, which is quicker and can only add candidates.
+    Only A-Z are lower-cased, as in the windows: the lower case of some other letters,
+    such as a Greek sigma, depends on what stands beside them.
     """
-    pieces = windows.select("window", "n", F.split(F.lower("window"), " ").alias("words"))
+    pieces = windows.select("window", "n", F.split("window", " ").alias("words"))
     window_shingles = materialized(_shingles(pieces, ["window", "n"], "words", size))
-    texts = documents.select("text_key", all_matches(F.lower("text"), LOWER_WORD).alias("words")).withColumn(
+    texts = documents.select("text_key", all_matches(ascii_lower(F.col("text")), LOWER_WORD).alias("words")).withColumn(
         "n_words", F.size("words")
     )
     shared = _shingles(texts, ["text_key", "n_words"], "words", size).join(
