@@ -27,16 +27,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.llm.words import LOWER_WORD, MIXED_WORD, all_matches, ascii_lower, materialized, table
+from cadastral.llm.words import LOWER_WORD, MIXED_WORD, all_matches, ascii_lower, materialized, table, text_key
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
 
-def _text_key(text: Column) -> Column:
-    return F.md5(F.coalesce(text, F.lit("")))
-
-
 def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text", width: int = WINDOW_WORDS) -> DataFrame:
     """(item_id, window, n): every window of every item, its words joined by spaces."""
     words = items.select(
@@ -139,7 +135,7 @@ def contaminated_texts(documents: DataFrame, items: DataFrame) -> DataFrame:
 def decontaminate(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_words, n_hit, item_ids, contaminated) for every document row."""
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn(
-        "text_key", _text_key(F.col("text"))
+        "text_key", text_key(F.col("text"))
     )
     hits = materialized(contaminated_texts(docs.select("text_key", "text"), items))
     counted = docs.select(

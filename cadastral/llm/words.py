@@ -41,6 +41,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def text_key(text: Column) -> Column:
+    """The same key for equal texts; a NULL text counts as an empty one."""
+    return F.md5(F.coalesce(text, F.lit("")))
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the session's shared checkpoint folder."""
     shared_root(df.sparkSession)

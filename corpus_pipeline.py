@@ -10,8 +10,9 @@ benchmark). Every stage but the last returns the columns it got.
 4. secrets: replace credentials that look live with a mark;
 5. encoding: SentencePiece ids of every text.
 
-A row without an id is never left out because of another row; rows that repeat
-an id are judged alike, and after stage 2 only one of them is left.
+Every row is judged by its text, not by its id, so rows without an id and different
+texts under one id pass through all stages like any other row. Of texts that are
+equal, stage 2 leaves one; texts without words are no copies of each other.
 """
 
 from __future__ import annotations
@@ -21,46 +22,56 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.llm.decontamination import decontaminate
+from cadastral.llm.decontamination import contaminated_texts
 from cadastral.llm.near_duplicates import near_duplicates
 from cadastral.llm.piece_codec import MODEL_FILE, encode_documents
 from cadastral.llm.quality_classifier import learn_quality
 from cadastral.llm.quality_rules import ratios
 from cadastral.llm.secret_scan import redact, scan_secrets
 from cadastral.llm.text_statistics import with_text_statistics
-from cadastral.llm.words import materialized, table
+from cadastral.llm.words import materialized, table, text_key
 from cadastral.workspace import run_folder
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not listed; rows without an id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("__left_out")), F.col("doc_id") == F.col("__left_out"), "left_anti")
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has none of the keys in the column text_key."""
+    return docs.join(keys.select(F.col("text_key").alias("__left_out")), text_key(F.col("text")) == F.col("__left_out"), "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    measured = materialized(with_text_statistics(docs.select("doc_id", "text")).withColumns(ratios()).select("doc_id", *ratios()))
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
+    measured = materialized(with_text_statistics(texts).withColumns(ratios()).select("doc_id", "text_key", *ratios()))
     score = learn_quality(measured, table(spark, sf_dir, "labels")).score()
-    return _without(docs, materialized(measured.where(score < 0.5).select("doc_id").distinct()))
+    return _without(docs, materialized(measured.where(score < 0.5).select("text_key").distinct()))
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a column __row that differs in every row: the id, if it does, or else a number."""
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("__row", F.col("doc_id"))
+    # Written once, as the numbers may change when they are computed again.
+    folder = f"{run_folder(spark, 'rows')}/numbered"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = materialized(near_duplicates(docs, shingle_words=5, percent=80).select("doc_id", "kept"))
-    kept = _without(docs, found.where("NOT kept").distinct())
-    repeated = materialized(found.where("kept").groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
-    if repeated.isEmpty():
-        return kept
-    return _without(kept, repeated).unionByName(kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    rows = _numbered(spark, docs)
+    found = near_duplicates(rows, doc_id="__row", shingle_words=5, percent=80)
+    copies = materialized(found.where("NOT kept").select(F.col("doc_id").alias("__row")))
+    return rows.join(copies, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = decontaminate(docs, table(spark, sf_dir, "benchmark"))
-    return _without(docs, materialized(found.where("contaminated").select("doc_id").distinct()))
+    texts = docs.select(text_key(F.col("text")).alias("text_key"), "text")
+    return _without(docs, materialized(contaminated_texts(texts, table(spark, sf_dir, "benchmark")).select("text_key")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    live = scan_secrets(docs).where(F.exists("spans", lambda s: s["live"])).dropDuplicates(["doc_id"])
+    found = scan_secrets(docs.withColumn("__text_key", text_key(F.col("text"))), doc_id="__text_key")
+    live = found.where(F.exists("spans", lambda s: s["live"])).dropDuplicates(["doc_id"])
     spans = materialized(live.select(F.col("doc_id").alias("__holder"), F.col("spans").alias("__spans")))
-    marked = docs.join(spans, F.col("doc_id") == F.col("__holder"), "left")
+    marked = docs.join(spans, text_key(F.col("text")) == F.col("__holder"), "left")
     text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("__spans")))
     return marked.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
 
