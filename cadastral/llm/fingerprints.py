@@ -143,25 +143,27 @@ def edit_response(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     neighbour needs is sent on. Rows with the same id and text count as one document
     in the order, and rows without an id come last.
     """
-    docs = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
-        "key", F.struct("doc_id", text_key(F.col("text")).alias("text_key"))
-    )
-    own = docs.select("key", F.length("text").cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("fingerprint"))
-    placed = numbered(materialized(own).dropDuplicates(["key"]), F.desc_nulls_last("key.doc_id"), F.asc("key.text_key"))
+    key = F.struct(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"))
+    texts = documents.select(key.alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    own = materialized(texts.select("key", F.length("text").cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("fingerprint")))
+    placed = numbered(own.dropDuplicates(["key"]), F.desc_nulls_last("key.doc_id"), F.asc("key.text_key"))
     last = placed.agg(F.max("position")).first()[0]
     following = placed.select(
         F.when(F.col("position") == 0, last).otherwise(F.col("position") - 1).alias("position"),
         F.col("key").alias("next_key"),
         F.col("fingerprint").alias("next_fingerprint"),
     )
-    pairs = materialized(placed.join(following, "position").drop("position"))
-    replaced = F.floor(F.col("n_chars") / 2).cast("int")
-    endings = pairs.select(F.col("next_key").alias("key"), F.col("key").alias("edited_key"), replaced.alias("replaced")).join(
-        docs.dropDuplicates(["key"]), "key"
+    replaced = F.floor(F.col("n_chars") / 2).cast("int").alias("replaced")
+    pairs = materialized(placed.join(following, "position").select("*", F.col("key.doc_id").alias("doc_id"), replaced).drop("position"))
+    # Both joins below deal the texts by the same key, so Spark shuffles them once.
+    borrowers = pairs.select(F.col("next_key").alias("key"), F.col("key").alias("edited_key"), "replaced")
+    endings = (
+        texts.join(borrowers, "key")
+        .select(F.col("edited_key").alias("key"), F.substring("text", F.lit(1), F.col("replaced")).alias("ending"))
+        .dropDuplicates(["key"])
     )
-    lent = endings.select(F.col("edited_key").alias("key"), F.substring("text", F.lit(1), F.col("replaced")).alias("ending"))
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - replaced).cast("int"))
-    edited = docs.join(pairs, "key").join(lent, "key").withColumn("edited", F.concat(kept, "ending"))
+    kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.col("replaced")).cast("int"))
+    edited = texts.join(pairs, "key").join(endings, "key").withColumn("edited", F.concat(kept, "ending"))
     return edited.select(
         "doc_id", "n_chars", "edited", "fingerprint", fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint"
     )
