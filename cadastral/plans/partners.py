@@ -1,5 +1,5 @@
 """Partner views: one company's partners, companies linked by shared people,
-and economic groups.
+economic groups, and the people behind chains of companies.
 
 A person is a partner row of kind '2' (natural person) with a masked id and
 a name; two rows are the same person when the masked ids are equal and the
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastral.functions.cleaning import normalized_name, null_if_token
-from cadastral.operators.graph import connected_components
+from cadastral.operators.graph import connected_components, inherited
 from cadastral.plans.params import resolve_period
 from cadastral.plans import sqltext as _q
 from cadastral.sources.tables import Tables
@@ -98,6 +98,30 @@ def economic_group_components(spark: SparkSession, source_dir: str, year=None, m
     return economic_groups(_month(t.typed("partner_records"), y, m))
 
 
+def owners_of_all_levels(partners: DataFrame) -> DataFrame:
+    """(cnpj_basico, cpf_cnpj_do_socio, person_name, levels) for every person behind a company.
+
+    A person counts who is a partner of the company, or of a company that owns it through
+    any number of others; ``levels`` is the smallest number of companies between.
+    Companies may own each other in circles, or themselves.
+    """
+    spaced = F.regexp_replace("nome_do_socio", "[ \\t\\n\\x0B\\f\\r]+", " ")
+    people = partners.where(
+        "identificador_socio = '2' AND cpf_cnpj_do_socio IS NOT NULL AND nome_do_socio IS NOT NULL AND cnpj_basico IS NOT NULL"
+    ).select(F.col("cnpj_basico").alias("node"), "cpf_cnpj_do_socio", F.upper(F.trim(spaced)).alias("person_name"))
+    owners = partners.where(
+        (F.col("identificador_socio") == "1") & F.col("cpf_cnpj_do_socio").rlike(r"^[0-9]{14}\z") & F.col("cnpj_basico").isNotNull()
+    ).select(F.col("cnpj_basico").alias("src"), F.substring("cpf_cnpj_do_socio", 1, 8).alias("dst"))
+    return inherited(people, owners).withColumnRenamed("node", "cnpj_basico")
+
+
+def ultimate_owners(spark: SparkSession, source_dir: str, year=None, month=None) -> DataFrame:
+    """The people behind one month's companies (default: latest month), directly or through other companies."""
+    t = Tables(spark, source_dir)
+    y, m = resolve_period(t.raw("partner_records"), year, month)
+    return owners_of_all_levels(_month(t.typed("partner_records"), y, m))
+
+
 def _heaviest_partner_company(t: Tables, y: int, m: int) -> str | None:
     row = (
         _month(t.raw("partner_records"), y, m)

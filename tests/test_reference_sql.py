@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_matches
 
-from cadastral.plans import activity, audits, lookup, partners, typed
+from cadastral.plans import activity, audits, histories, lookup, partners, typed
 
 CASES = [
     (lookup.establishment_lookup, lookup.ESTABLISHMENT_LOOKUP_SQL),
@@ -43,6 +43,8 @@ CASES = [
     (activity.tax_regime_as_of, activity.TAX_REGIME_AS_OF_SQL),
     (activity.capital_by_size_and_legal_form, activity.CAPITAL_BY_SIZE_AND_LEGAL_FORM_SQL),
     (partners.partner_company_links, partners.PARTNER_COMPANY_LINKS_SQL),
+    (histories.establishment_version_history, histories.ESTABLISHMENT_VERSION_HISTORY_SQL),
+    (histories.establishment_survival_by_cohort, histories.ESTABLISHMENT_SURVIVAL_BY_COHORT_SQL),
 ]
 
 
