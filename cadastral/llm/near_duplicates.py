@@ -1,60 +1,60 @@
 """Group near-duplicate texts with b-bit MinHash.
 
 A text is its set of distinct word shingles. Texts with the same set form one
-class, whatever their number; only one member of a class goes on. Each class
-gets HASHES minimum hashes. BANDS bands of several full minima generate candidates:
-classes that agree on a whole band share a bucket. For the comparison, only the
-low bits of every minimum are kept and packed, BITS each; equal packed minima,
-counted with bit operations and corrected for chance collisions, estimate the
-similarity. What the estimate cannot rule out is confirmed on the full sets.
-
-Buckets are never expanded into all their pairs:
-
-1. every member is compared with one head of its bucket, and the confirmed links
-   are joined into components. This is repeated with other heads, preferring
-   texts that have matched many others, for as long as it finds links;
-2. members of one bucket that are still in different components are compared
-   with each other inside the join, which lets only similar pairs out, each once.
-
-So a bucket of many copies costs a few comparisons per member, and no link between
-different texts of a bucket is lost. The chance that two texts at the limit share
-no bucket is below 1 in 10,000 (see ``miss_rate``).
+class, whatever their number, and only one text of a class goes on. It gets HASHES
+minimum hashes. BANDS bands of several full minima generate candidates: texts that
+agree on a whole band share a bucket. For the comparison, only the low bits of every
+minimum are kept and packed, BITS each; equal packed minima, counted with bit operations
+and corrected for chance collisions, estimate the similarity.
+
+Pairs never leave the task that compares them:
+
+1. the task that holds a bucket compares its members by their packed minima and
+   gives out one link for each member that a chain of likely pairs ties to another one.
+   The links' connected components are the clusters;
+2. every full set is sent to the task of its cluster, which confirms likely pairs and
+   again gives out one link for each member tied to another one.
+
+So there are fewer links than texts in a bucket or cluster, whatever its number of pairs.
+Members that are tied already are not compared again. A bucket or cluster that is too
+large for one task is dealt into blocks, and each pair of blocks has a task of its own; no
+pair is left out. The chance that two texts at the limit share no bucket is below 1 in
+10,000 (see ``miss_rate``).
 
 Edge cases: words are separated by ASCII white space and compared with A-Z in
 lower case. A text with fewer words than a shingle is one shingle as a whole. A
 NULL text or one without words has an empty set and is linked with nothing. Rows
-that share an id count as one document. A row without an id keeps its class, but
-is never the one its class is named after.
+that share an id are each judged by their own text. A row without an id keeps its
+class, but is never the one its class is named after. A very long text is one
+member of its cluster's task, which holds 8 bytes for each of its shingles.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.llm.words import materialized, table
+from cadastral.llm.words import materialized, table, text_key
 from cadastral.operators.graph import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HASHES = 256
+HASHES = 128
 BITS = 4
 BANDS = 25
 ROWS_PER_BAND = 5
-#: Times that every bucket gets a new head before its remaining pairs are compared.
-HEAD_TURNS = 3
 #: 64-bit words that hold the low bits of all minima.
 SIGNATURE_WORDS = HASHES * BITS // 64
-#: Shingles of the texts in one block when pairs are confirmed (8 bytes each), and the least number of blocks.
+#: Texts in one block of a bucket or cluster, and their shingles (8 bytes each).
+BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 1 << 20
-LEAST_BLOCKS = 6
 #: Texts handled at a time in a Python worker, by their bytes.
 CHUNK_BYTES = 2 << 20
 
@@ -146,218 +146,212 @@ def _sketcher(size: int) -> Callable:
                 signature[full], bands[full] = _packed(minima), _bands(minima)
             same = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), _lists(signature, pa.int64()), _lists(bands, pa.int64())],
-                names=["doc_id", "n_shingles", "set_key", "signature", "bands"],
+                [
+                    rows.column(0),
+                    rows.column(2),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(same, pa.binary()),
+                    _lists(signature, pa.int64()),
+                    _lists(bands, pa.int64()),
+                ],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "signature", "bands"],
             )
 
     return sketch
 
 
-def _set_maker(size: int) -> Callable:
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in (c for b in batches for c in _chunks(b)):
-            found = shingle_sets(texts, size)
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            values = pa.array(np.concatenate(found).view(np.int64), pa.int64())
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=["node", "shingles"])
+def tied(n: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(first, member) for each of ``n`` members that a chain of matches ties to an earlier one.
 
-    return sets
+    ``matches(i, others)`` tells which of the others match member i. Members that are
+    tied already are not compared with each other.
+    """
+    first, left = np.arange(n), np.arange(n)
+    while len(left) > 1:
+        start, left = left[0], left[1:]
+        queue = [start]
+        while queue and len(left):
+            hit = matches(queue.pop(), left)
+            first[left[hit]] = start
+            queue.extend(left[hit])
+            left = left[~hit]
+    members = np.flatnonzero(first != np.arange(n))
+    return first[members], members
+
+
+def _starts(rows: pa.Table, keys: list[str]) -> np.ndarray:
+    """Where the groups of sorted rows begin."""
+    new = np.zeros(len(rows), bool)
+    new[:1] = True
+    for k in keys:
+        column = rows.column(k).combine_chunks()
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(new)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in tables that end where a group does, and where their groups begin."""
+    held = None
+    for b in batches:
+        rows = pa.Table.from_batches([b])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        starts = _starts(held, keys)
+        if len(starts) > 1:
+            yield held.slice(0, starts[-1]).combine_chunks(), starts[:-1]
+            held = held.slice(starts[-1])
+    if held is not None and len(held):
+        yield held.combine_chunks(), np.zeros(1, int)
+
+
+def _links(rows: pa.Table, first: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
+    nodes = rows.column("node").combine_chunks()
+    return pa.RecordBatch.from_arrays([nodes.take(pa.array(first)), nodes.take(pa.array(members))], names=["src", "dst"])
+
+
+def _most_differing(percent: int) -> int:
+    """How many packed minima of a similar pair may differ, four standard errors aside.
 
+    Equal minima also occur by chance, once in 2**BITS, which raises the expected
+    share of equal ones.
+    """
+    chance = 1 / 2**BITS
+    expected = percent / 100 * (1 - chance) + chance
+    return int(HASHES * (1 - expected + 4 * (expected * (1 - expected) / HASHES) ** 0.5))
 
-def _confirmer(percent: int) -> Callable:
-    """Compare the pairs of a block; its sets come before its pairs."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, sets = None, {}
-        for b in batches:
-            good = []
-            src, dst = b.column("src").to_pylist(), b.column("dst").to_pylist()
-            for i, here in enumerate(zip(b.column("low").to_pylist(), b.column("high").to_pylist(), strict=True)):
-                if here != block:
-                    block, sets = here, {}
-                if dst[i] is None:
-                    sets[src[i]] = b.column("shingles")[i].values.to_numpy()
-                    continue
-                x, y = sets[src[i]], sets[dst[i]]
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * shared >= percent * (len(x) + len(y) - shared):
-                    good.append(i)
-            yield b.select(["src", "dst"]).take(pa.array(good, pa.int64()))
+def _likely_linker(percent: int) -> Callable:
+    """Links between the members of each bucket whose packed minima allow the similarity."""
+    most = _most_differing(percent)
 
-    return confirm
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _whole_groups(batches, ["bucket", "low", "high"]):
+            signature = rows.column("signature").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITS, HASHES // 64)
+            sizes = rows.column("n_shingles").to_numpy()
 
+            def alike(a, b, signature=signature, sizes=sizes):
+                # Minima differ where any of their low bits do.
+                unlike = np.bitwise_or.reduce(signature[a] ^ signature[b], axis=1)
+                near = np.bitwise_count(unlike).sum(axis=1, dtype=np.int64) <= most
+                return near & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
 
-def _differing(a: str, b: str) -> Column:
-    """In how many minima two packed signatures differ; minima differ where any of their low bits do."""
-    plane = HASHES // 64
-    total = F.lit(0)
-    for w in range(plane):
-        unlike = [F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i))) for i in range(w, SIGNATURE_WORDS, plane)]
-        total = total + F.bit_count(reduce(Column.bitwiseOR, unlike))
-    return total
+            # Nearly all buckets are settled by comparing each member with the first one.
+            held = np.diff([*starts, len(rows)])
+            heads, every = np.repeat(starts, held), np.arange(len(rows))
+            near = alike(every, heads)
+            direct = np.flatnonzero(near & (every != heads))
+            yield _links(rows, heads[direct], direct)
+            apart = np.add.reduceat(~near, starts)
+            for group in np.flatnonzero((apart > 0) & (held > 2)):
+                at = starts[group]
+                first, members = tied(held[group], lambda i, others, at=at: alike(at + i, at + others))
+                yield _links(rows, at + first, at + members)
 
+    return link
 
-def _may_match(a: str, b: str, percent: int) -> Column:
-    """Whether two packed signatures allow the similarity, four standard errors aside.
 
-    Equal minima also occur by chance, once in 2**BITS, which raises the expected
-    share of equal ones.
-    """
-    chance = 1 / 2**BITS
-    expected = percent / 100 * (1 - chance) + chance
-    most = HASHES * (1 - expected + 4 * (expected * (1 - expected) / HASHES) ** 0.5)
-    return _differing(a, b) <= int(most)
+def _shared_shingles(sets: list[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A function that counts the shingles that one of the sets shares with each of them."""
+    sizes = np.array([len(s) for s in sets])
+    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(numbers, kind="stable")]
+    ends = np.cumsum(np.bincount(numbers))
+    begins, own_ends = ends - np.bincount(numbers), np.cumsum(sizes)
 
+    def count(i: int) -> np.ndarray:
+        own = numbers[own_ends[i] - sizes[i] : own_ends[i]]
+        many = ends[own] - begins[own]
+        places = np.repeat(begins[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        return np.bincount(holders[places], minlength=len(sets))
 
-def _block_count(sets: DataFrame) -> int:
-    total = sets.agg(F.sum(F.size("shingles").cast("long"))).first()[0] or 0
-    return max(LEAST_BLOCKS, -(-total // BLOCK_SHINGLES))
+    return count
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, blocks: int, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose full sets are similar enough.
+def _confirmer(size: int, percent: int) -> Callable:
+    """Links between the texts of each cluster whose full sets are similar enough."""
 
-    Texts are dealt into ``blocks`` of about BLOCK_SHINGLES, and a set is sent once to
-    each pair of blocks that needs it, not once for each pair of texts.
-    """
-    ends = [F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("src", "dst")]
-    kind, held = dict(pairs.dtypes)["src"], dict(sets.dtypes)["shingles"]
-    placed = materialized(pairs.select("src", "dst", F.least(*ends).alias("low"), F.greatest(*ends).alias("high")))
-    needed = placed.select("low", "high", F.explode(F.array("src", "dst")).alias("node")).distinct().join(sets, "node")
-    rows = needed.select("low", "high", F.col("node").alias("src"), F.lit(None).cast(kind).alias("dst"), "shingles").unionByName(
-        placed.withColumn("shingles", F.lit(None).cast(held))
-    )
-    sorted_blocks = rows.repartition("low", "high").sortWithinPartitions("low", "high", F.col("dst").asc_nulls_first())
-    return materialized(sorted_blocks.mapInArrow(_confirmer(percent), f"src {kind}, dst {kind}"))
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _whole_groups(batches, ["cluster", "low", "high"]):
+            for at, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+                group = rows.slice(at, end - at)
+                sets = shingle_sets([t or b"" for t in group.column("text").cast(pa.binary()).to_pylist()], size)
+                sizes, shared = np.array([len(s) for s in sets]), _shared_shingles(sets)
 
+                def similar(i, others, sizes=sizes, shared=shared):
+                    both = shared(i)[others]
+                    return 100 * both >= percent * (sizes[i] + sizes[others] - both)
 
-def _joined(parts: DataFrame, found: DataFrame) -> DataFrame:
-    """The components (node, component) after new links; each old one goes in as a star, not with all its links."""
-    stars = parts.select(F.col("component").alias("src"), F.col("node").alias("dst"))
-    return materialized(connected_components(stars.unionByName(found)))
+                yield _links(group, *tied(len(sets), similar))
 
+    return confirm
 
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
+def _dealt(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """The rows sorted by (group, low, high), each group whole or as every pair of its blocks."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
+    paired = rows.withColumn("blocks", blocks.cast("int")).withColumn("own", own).withColumn("other", F.explode(others))
+    placed = paired.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "own", "other")
+    return placed.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high", "node")
 
-def _head_links(members: DataFrame, signatures: DataFrame, links: DataFrame, parts: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Likely pairs of each member and its bucket's head, if they are in different components."""
-    matched = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("matched"))
-    standing = (
-        members.select("bucket", "node")
-        .join(parts, "node", "left")
-        .join(matched, "node", "left")
-        .withColumn("part", F.coalesce("component", "node"))
-        .withColumn("order", F.struct(F.coalesce("matched", F.lit(0)), F.xxhash64("node", "bucket", F.lit(turn))))
-    )
-    heads = (
-        standing.groupBy("bucket")
-        .agg(F.max_by(F.struct("node", "part"), "order").alias("head"), F.min("part").alias("low"), F.max("part").alias("high"))
-        .where("low < high")
-    )
-    return (
-        standing.join(heads, "bucket")
-        .where(F.col("part") != F.col("head.part"))
-        .select(*_pair("node", "head.node"))
-        .distinct()
-        .join(signatures.alias("a"), F.col("src") == F.col("a.node"))
-        .join(signatures.alias("b"), F.col("dst") == F.col("b.node"))
-        .where(_may_match("a", "b", percent))
-        .select("src", "dst")
-        .distinct()
-    )
 
+def _components(links: DataFrame) -> DataFrame:
+    return materialized(connected_components(links))
 
-def _remaining_pairs(members: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs (src, dst) of members of one bucket that no link has joined yet.
 
-    The largest component of a bucket is never compared with itself, so a bucket of
-    many linked copies costs one comparison per copy and text outside. ``differing``
-    is small for the likeliest pairs; ``part`` is a component that the pair would join.
-    """
-    split = members.join(parts, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("part"))
-    sizes = split.groupBy("bucket", "part").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
-    rest = split.join(mixed.where("parts > 1"), "bucket").join(nodes, "node")
-    a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    earlier = [F.slice(f"{side}.bands", F.lit(1), F.col("a.band")) for side in "ab"]
-    alike = (
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & ((F.col("b.part") == F.col("b.main")) | (F.col("a.part") < F.col("b.part")))
-        & (100 * F.least(a, b) >= percent * F.greatest(a, b))
-        & _may_match("a", "b", percent)
-        # A pair that shares several buckets comes out of the first one only.
-        & ~F.arrays_overlap(*earlier)
-    )
-    pairs = rest.where("part != main").alias("a").join(rest.alias("b"), alike)
-    return pairs.select(*_pair("a.node", "b.node"), F.col("a.part").alias("part"), _differing("a", "b").alias("differing"))
+def text_groups(texts: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(set_key, component) for every class of equal sets; linked classes share a component."""
+    classes = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("text_key").alias("node"))
+    leading = sketches.join(classes.withColumnRenamed("node", "text_key"), ["set_key", "text_key"]).dropDuplicates(["text_key"])
+    nodes = materialized(leading.select(F.col("text_key").alias("node"), "set_key", "n_shingles", "signature", "bands"))
 
+    placed = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = placed.join(shared, "bucket").join(nodes.select("node", "n_shingles", "signature"), "node")
+    likely = _dealt(members, "bucket", F.ceil(F.col("size") / BLOCK_TEXTS)).drop("size")
+    clusters = _components(likely.mapInArrow(_likely_linker(percent), "src binary, dst binary"))
 
-def _still_apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different components."""
-    ends = [parts.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part")) for end in ("src", "dst")]
-    placed = pairs.join(ends[0], "src", "left").join(ends[1], "dst", "left")
-    return placed.where(F.coalesce("src_part", "src") != F.coalesce("dst_part", "dst")).select("src", "dst")
+    held = clusters.join(nodes.select("node", "n_shingles"), "node").withColumnRenamed("component", "cluster")
+    sizes = held.groupBy("cluster").agg(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS).alias("size"))
+    placed = materialized(held.join(sizes, "cluster").select("node", "cluster", "size"))
+    clustered = texts.select(F.col("text_key").alias("node"), "text").dropDuplicates(["node"]).join(placed, "node")
+    sets = _dealt(clustered, "cluster", F.ceil("size")).drop("size")
+    parts = _components(sets.mapInArrow(_confirmer(shingle_words, percent), "src binary, dst binary"))
+    return nodes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
 
 
 def near_duplicates(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every document row.
+    """(doc_id, text_key, n_shingles, group_key, component_id, kept) for every document row.
 
     Texts are linked if the shared shingles are at least ``percent`` % of all
     shingles of both. component_id is the smallest id that links reach, and the
-    document of that id is the one kept.
+    document of that id is the one kept. text_key is the same for equal texts, group_key
+    for linked ones, whatever their ids; a text without words has no group_key.
     """
-    docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    key = F.unhex(text_key(F.col(text))).alias("text_key")
+    docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), key)
     kind = dict(docs.dtypes)["doc_id"]
     sketches = materialized(
         docs.mapInArrow(
             _sketcher(shingle_words),
-            f"doc_id {kind}, n_shingles bigint, set_key binary, signature array<bigint>, bands array<bigint>",
+            f"doc_id {kind}, text_key binary, n_shingles bigint, set_key binary, signature array<bigint>, bands array<bigint>",
         )
     )
-    classes = materialized(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")))
-    leading = sketches.join(classes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_key"])
-    nodes = materialized(
-        leading.select(F.col("doc_id").alias("node"), "n_shingles", "signature", "bands").dropDuplicates(["node", "signature"])
-    )
-    placed = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = materialized(placed.join(shared.select("bucket"), "bucket").distinct())
-    sharing = materialized(members.select(F.col("node").alias("doc_id")).distinct())
-    sets = materialized(
-        docs.join(sharing, "doc_id", "left_semi").mapInArrow(_set_maker(shingle_words), f"node {kind}, shingles array<bigint>")
-    )
-
-    blocks = _block_count(sets)
-    signatures = nodes.select("node", "signature")
-    links = members.select(F.col("node").alias("src"), F.col("node").alias("dst")).limit(0)
-    parts = members.select("node", F.col("node").alias("component")).limit(0)
-    for turn in range(HEAD_TURNS):
-        found = _confirmed(_head_links(members, signatures, links, parts, turn, percent), sets, blocks, percent)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        parts = _joined(parts, found)
-    remaining = materialized(_remaining_pairs(members, nodes, parts, percent))
-    # The likeliest pair of each component comes first: its link settles most of the others.
-    likeliest = remaining.groupBy("part").agg(F.min_by(F.struct("src", "dst"), F.struct("differing", "src", "dst")).alias("pair"))
-    for pairs in (lambda: likeliest.select("pair.*").distinct(), lambda: _still_apart(remaining, parts)):
-        found = _confirmed(pairs(), sets, blocks, percent)
-        if not found.isEmpty():
-            parts = _joined(parts, found)
-
-    groups = classes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
-    return sketches.join(groups, "set_key", "left").select(
+    groups = materialized(text_groups(docs, sketches, shingle_words, percent))
+    ids = sketches.groupBy("set_key").agg(F.min("doc_id").alias("least")).join(groups, "set_key")
+    names = ids.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = groups.join(names, "component").select("set_key", F.col("component").alias("group_key"), "component_id")
+    return sketches.join(named, "set_key", "left").select(
         "doc_id",
+        "text_key",
         "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.coalesce("component", "doc_id")).alias("kept"),
+        "group_key",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
     )
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group at 85 % of shared three-word shingles."""
-    return near_duplicates(table(spark, source_dir, "documents"), shingle_words=3, percent=85)
+    return near_duplicates(table(spark, source_dir, "documents"), shingle_words=3, percent=85).drop("text_key", "group_key")

@@ -41,6 +41,13 @@ def test_copies(spark, folder):
     assert sorted(str(t) for _, t in kept) == sorted([GOOD, PASSAGE, "another text", "None", "None"])
 
 
+def test_the_surviving_copy_does_not_depend_on_other_rows(spark, folder):
+    copies = [(900, PASSAGE), (895, PASSAGE), (897, f"{PASSAGE} "), (895, PASSAGE)]
+    for others in ([], [(7, GOOD), (7, "another text")], [(None, None), (None, "one more")]):
+        kept = left(spark, corpus_pipeline.one_of_each_group, copies + others, folder)
+        assert kept == sorted([(895, PASSAGE), *others], key=str)
+
+
 def test_benchmark_passages(spark, folder):
     texts = [(None, f"x {PASSAGE}"), (None, GOOD), (1, PASSAGE), (1, "another text"), (None, None)]
     assert left(spark, corpus_pipeline.without_benchmark_passages, texts, folder) == sorted([texts[1], texts[3], texts[4]], key=str)
