@@ -45,21 +45,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return _without(docs, materialized(measured.where(score < 0.5).select("text_key").distinct()))
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows with a column __row that differs in every row: the id, if it does, or else a number."""
-    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs.withColumn("__row", F.col("doc_id"))
-    # Written once, as the numbers may change when they are computed again.
-    folder = f"{run_folder(spark, 'rows')}/numbered"
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rows = _numbered(spark, docs)
-    found = near_duplicates(rows, doc_id="__row", shingle_words=5, percent=80)
-    copies = materialized(found.where("NOT kept").select(F.col("doc_id").alias("__row")))
-    return rows.join(copies, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The row with the smallest id of each group; equal ids are told apart by their text, then by their other columns."""
+    found = near_duplicates(docs, shingle_words=5, percent=80)
+    groups = materialized(found.where("group_key IS NOT NULL").select("text_key", "group_key").distinct())
+    others = [F.col(f"`{c}`").cast("string") for c in docs.columns if c not in ("doc_id", "text")]
+    key = F.unhex(text_key(F.col("text")))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key.alias("text_key"), F.xxhash64(F.lit(0), *others).alias("others"))
+    rows = docs.select(place.alias("place")).groupBy("place").agg(F.count("*").alias("copies"))
+    first = (
+        rows.join(groups, F.col("place.text_key") == F.col("text_key"))
+        .groupBy("group_key")
+        .agg(F.min(F.struct("place", "copies")).alias("first"))
+        .select("group_key", F.col("first.place").alias("__first"), F.col("first.copies").alias("__copies"))
+    )
+    placed = materialized(groups.withColumnRenamed("text_key", "__key").join(first, "group_key"))
+    kept = docs.join(placed, key == F.col("__key"), "left").where(F.col("__first").isNull() | (F.col("__first") == place))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    if placed.where("__copies > 1").isEmpty():
+        return kept.select(*columns)
+    # Rows that are equal in all columns share a place, so one of them is left here.
+    single = kept.where("__copies IS NULL OR __copies = 1").select(*columns)
+    return single.unionByName(kept.where("__copies > 1").dropDuplicates(["group_key"]).select(*columns))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
