@@ -4,7 +4,7 @@ The vocabulary's pieces are found with a suffix array: the distinct words of a
 batch are laid end to end, their suffixes sorted, and every piece located by
 binary search, which gives the range of all its occurrences. These edges, put in
 order of their position, say which stretches of a word are pieces. The relaxation
-then joins neighbouring stretches, always the pair whose piece has the best score (the
+then joins neighbouring stretches in all words at once, always the pair whose piece has the best score (the
 first such pair on a tie), until no two neighbours form a piece. That order is what byte-pair
 models are trained for; a best sum of scores would give other ids.
 
@@ -23,9 +23,11 @@ import heapq
 import os
 import re
 import sys
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Sorts after every character of a text.
 LAST = "\U0010ffff"
 MODEL_FILE = "piece_bpe_32k.model"
+#: Characters from which a word is encoded by itself.
+LONG_WORD = 64
 #: Characters of new words that are indexed at a time, and words a task remembers.
 INDEX_CHARACTERS = 200_000
 REMEMBERED = 400_000
@@ -79,6 +83,11 @@ class Vocabulary:
         kind = f"U{self.longest}"
         return ids, np.array(texts, kind), np.array([t + LAST * (self.longest - len(t)) for t in texts], kind)
 
+    @cached_property
+    def ranked_scores(self) -> np.ndarray:
+        """The scores by id; one more entry, which -1 finds, is lower than all."""
+        return np.array([*self.scores, -np.inf])
+
     @cached_property
     def piece_bytes(self) -> list[bytes]:
         out = [(p or "").replace(SPACE, " ").encode() for p in self.pieces]
@@ -87,8 +96,8 @@ class Vocabulary:
         return out
 
 
-def find_edges(joined: str, vocabulary: Vocabulary) -> dict[int, dict[int, int]]:
-    """Every occurrence of a piece in the text, as {start: {end: piece id}}."""
+def find_edges(joined: str, vocabulary: Vocabulary) -> np.ndarray:
+    """The piece that begins at each place (row) with each length (column), or -1."""
     width = vocabulary.longest
     letters = np.frombuffer((joined + "\0" * width).encode("utf-32-le"), np.uint32)
     suffixes = np.lib.stride_tricks.sliding_window_view(letters, width)[: len(joined)]
@@ -98,51 +107,96 @@ def find_edges(joined: str, vocabulary: Vocabulary) -> dict[int, dict[int, int]]
     ids, lowest, highest = vocabulary.sorted_pieces
     first, last = np.searchsorted(ranked, lowest, "left"), np.searchsorted(ranked, highest, "right")
     counts = last - first
-    piece = np.repeat(ids, counts)
-    lengths = np.repeat(np.char.str_len(lowest), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     start = order[np.repeat(first, counts) + within]
-    by_place = np.argsort(start, kind="stable")
-    edges: dict[int, dict[int, int]] = {}
-    for s, n, p in zip(start[by_place].tolist(), lengths[by_place].tolist(), piece[by_place].tolist(), strict=True):
-        edges.setdefault(s, {})[s + n] = p
+    edges = np.full((len(joined), width + 1), -1, np.int32)
+    edges[start, np.repeat(np.char.str_len(lowest), counts)] = np.repeat(ids, counts)
     return edges
 
 
-def relax(begin: int, end: int, edges: dict[int, dict[int, int]], scores: list[float]) -> list[tuple[int, int]]:
-    """Join the neighbours between two places until none form a piece; the (start, end) that remain."""
-    none: dict[int, int] = {}
-    after = {i: i + 1 for i in range(begin, end)}
-    before = {i + 1: i for i in range(begin, end)}
-    queue = [(-scores[p], i, i + 2) for i in range(begin, end - 1) if (p := edges.get(i, none).get(i + 2)) is not None]
-    heapq.heapify(queue)
+def relax(lengths: np.ndarray, begins: np.ndarray, edges: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the best neighbours in every word, round by round; the (starts, stops) that remain.
+
+    A word is left out of further rounds as soon as no two of its neighbours form a piece.
+    """
+    word = np.repeat(np.arange(len(lengths)), lengths)
+    start = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(begins, lengths)
+    stop, done = start + 1, []
+    while len(word):
+        heads = np.flatnonzero(np.diff(word, prepend=-1))
+        rank = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(word)))
+        length = np.append(stop[1:] - start[:-1], 0)
+        length[heads[1:] - 1] = 0
+        length[length >= edges.shape[1]] = 0
+        # No piece has length 0, and the last score stands for no piece.
+        score = scores[edges[start, length]]
+        best = np.maximum.reduceat(score, heads)
+        joins = best > scores[-1]
+        pairs = np.flatnonzero((score == best[rank]) & joins[rank])
+        pairs = pairs[np.diff(rank[pairs], prepend=-1) > 0]
+        stop[pairs] = stop[pairs + 1]
+        left = joins[rank]
+        done.append((start[~left], stop[~left]))
+        left[pairs + 1] = False
+        word, start, stop = word[left], start[left], stop[left]
+    starts, stops = (np.concatenate(part) for part in zip(*done, strict=True))
+    order = np.argsort(starts)
+    return starts[order], stops[order]
+
+
+def relax_long(begin: int, end: int, edges: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a single long word, with its pairs in a queue instead of rounds."""
+    size, longest, piece, score = end - begin, edges.shape[1] - 1, edges[begin:end].item, scores.item
+    after, before = array("q", range(1, size + 1)), array("q", range(-1, size))
+
+    def pair(start: int, stop: int) -> None:
+        if stop - start <= longest and (p := piece(start, stop - start)) >= 0:
+            heapq.heappush(queue, (-score(p), start, stop))
+
+    queue: list[tuple[float, int, int]] = []
+    for i in range(size - 1):
+        pair(i, i + 2)
     while queue:
         _, start, stop = heapq.heappop(queue)
-        middle = after.get(start)
-        # Only a pair that still consists of two neighbours may join.
-        if middle is None or middle == stop or after.get(middle) != stop:
+        middle = after[start]
+        # Only a pair that still consists of two neighbours may join; a joined place has no way on.
+        if middle in (0, stop) or after[middle] != stop:
             continue
-        del after[middle]
+        after[middle] = 0
         after[start], before[stop] = stop, start
-        if start > begin and (p := edges.get(left := before[start], none).get(stop)) is not None:
-            heapq.heappush(queue, (-scores[p], left, stop))
-        if stop < end and (p := edges.get(start, none).get(right := after[stop])) is not None:
-            heapq.heappush(queue, (-scores[p], start, right))
-    return sorted(after.items())
+        if start:
+            pair(before[start], stop)
+        if stop < size:
+            pair(start, after[stop])
+    stops = np.array(after)
+    starts = np.flatnonzero(stops)
+    return starts + begin, stops[starts] + begin
 
 
 def encode_words(words: list[str], vocabulary: Vocabulary) -> Iterator[tuple[str, list[int]]]:
     """The ids of each word, all words indexed together."""
     joined = "\0".join(words)
-    edges = find_edges(joined, vocabulary)
-    at = 0
-    for word in words:
-        ids: list[int] = []
-        for start, stop in relax(at, at + len(word), edges, vocabulary.scores):
-            piece = edges.get(start, {}).get(stop)
-            ids += [piece] if piece is not None else [vocabulary.byte_ids[b] for b in joined[start:stop].encode()]
+    edges, scores = find_edges(joined, vocabulary), vocabulary.ranked_scores
+    lengths = np.array([len(w) for w in words])
+    begins = np.cumsum(lengths + 1) - lengths - 1
+    short = lengths <= LONG_WORD
+    parts = [relax(lengths[short], begins[short], edges, scores)] if short.any() else []
+    parts += [relax_long(begins[i], begins[i] + lengths[i], edges, scores) for i in np.flatnonzero(~short)]
+    starts, stops = (np.concatenate(part) for part in zip(*parts, strict=True))
+    order = np.argsort(starts)
+    starts, stops = starts[order], stops[order]
+    found = edges[starts, stops - starts]
+    pieces = found.tolist()
+    ends = np.searchsorted(starts, begins + lengths)
+    unknown = np.add.reduceat(found < 0, np.append(0, ends[:-1])) > 0
+    first = 0
+    for word, end, bytes_needed in zip(words, ends.tolist(), unknown.tolist(), strict=True):
+        ids = pieces[first:end]
+        if bytes_needed:
+            places = starts[first:end].tolist()
+            ids = [i for p, s in zip(ids, places, strict=True) for i in ([p] if p >= 0 else map(vocabulary.byte_ids.__getitem__, joined[s].encode()))]
         yield word, ids
-        at += len(word) + 1
+        first = end
 
 
 class Encoder:
@@ -169,7 +223,7 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn({w for words in split for w in words}.difference(self.known))
-        return [[i for w in words for i in self.known[w]] for words in split]
+        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
