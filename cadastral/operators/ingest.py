@@ -3,7 +3,8 @@
 For each archive of the requested months the load decides, in order:
 
 * ``skipped`` when the archive's name already holds that month in the store
-  (a partition folder with at least one Parquet file);
+  (a partition folder with at least one Parquet file), or when another archive
+  brings the same month, as with the folders ``2025-9`` and ``2025-09``;
 * ``failed`` when the archive is not a readable ZIP, a record has a
   non-empty field beyond the dataset's declared count, or a company capital
   is not a plain decimal number after ',' became '.', or its table cannot be
@@ -17,7 +18,9 @@ table in the session's shared folder, so validation and the writes read them
 back instead of unzipping again, and a lost executor does not force a rescan.
 Each name is written with dynamic partition overwrite: only the months being
 loaded are replaced, and files are published when the write commits, so a
-failed archive or a failed job leaves no partial partition.
+failed archive or a failed job leaves no partial partition. An archive without
+records leaves an empty file, so its month counts as loaded. A month that is loaded again
+but no longer has records, or no longer loads, is emptied in the same way.
 """
 
 from __future__ import annotations
@@ -152,6 +155,13 @@ def typed_from_records(records: DataFrame, name: str) -> DataFrame:
     return type_records(raw, ds.table, strict=True)
 
 
+def _write_empty_month(spark: SparkSession, store_dir: str, archive) -> None:
+    """Put a file without rows in place of an archive's month."""
+    schema = BY_NAME[archive["dataset"]].schema(with_period=False)
+    month = f"{store_dir}/{archive['name']}/year={archive['year']}/month={archive['month']}"
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(month)
+
+
 @dataclass
 class ArchiveOutcome:
     path: str | None
@@ -193,10 +203,14 @@ def ingest_archives(
     outcomes: list[ArchiveOutcome] = []
     stored = {} if reload else loaded_months(spark, store_dir)
     to_load = []
-    for r in listing:
-        if (r["year"], r["month"]) in stored.get(r["name"], set()):
+    brought = set()
+    for r in sorted(listing, key=lambda r: r["path"]):
+        place = (r["name"], r["year"], r["month"])
+        if place in brought or (r["year"], r["month"]) in stored.get(r["name"], set()):
             outcomes.append(ArchiveOutcome(r["path"], r["name"], r["dataset"], r["year"], r["month"], "skipped", None))
-        elif r["dataset"] not in BY_NAME:
+            continue
+        brought.add(place)
+        if r["dataset"] not in BY_NAME:
             outcomes.append(ArchiveOutcome(r["path"], r["name"], r["dataset"], r["year"], r["month"], "failed", None))
         else:
             to_load.append(r)
@@ -241,6 +255,9 @@ def ingest_archives(
             part = records.where(F.col("path").isin([r["path"] for r in rows]))
             try:
                 write_partitioned(typed_from_records(part, name), f"{store_dir}/{name}")
+                for r in rows:
+                    if r["path"] not in summary:
+                        _write_empty_month(spark, store_dir, r)
             except Exception:
                 log.exception("%s could not be written", name)
                 return False
@@ -252,6 +269,12 @@ def ingest_archives(
         for o in outcomes:
             if o.status == "loaded" and o.name in unwritten:
                 o.status, o.rows = "failed", None
+        if reload:
+            old = loaded_months(spark, store_dir)
+            lost = {o.path for o in outcomes if o.status == "failed" and o.name not in unwritten}
+            for r in to_load:
+                if r["path"] in lost and (r["year"], r["month"]) in old.get(r["name"], set()):
+                    _write_empty_month(spark, store_dir, r)
 
     present = {(o.name, o.year, o.month) for o in outcomes}
     for y, m in month_set:
