@@ -89,14 +89,22 @@ def lookup(
     return answer(Tables(spark, source_dir), year, month, key, same_snapshot)
 
 
+def _number(value) -> int | None:
+    """The value as a whole number, or None if it is none."""
+    try:
+        return None if value is None else int(value)
+    except ValueError:
+        return None
+
+
 def answer(t: Tables | StoredTables, year, month, key, same_snapshot: bool = False) -> DataFrame:
-    """The lookup of one company over raw or stored tables."""
+    """The lookup of one company over raw or stored tables; a year or month that is no number gives no rows."""
+    year, month = _number(year), _number(month)
     if year is None or month is None or key is None:
         est, mu, cn, em, si, na = _inputs(t, same_snapshot)
         est = est.where(F.lit(False))
         em, si = em.where(F.lit(False)), si.where(F.lit(False))
     else:
-        year, month = int(year), int(month)
         _, mu, cn, em, si, na = _inputs(t, same_snapshot, (year, month))
         est = t.typed_key("establishment_records", "cnpj_basico", key, year=year, month=month)
         period = (year, month) if same_snapshot else (None, None)

@@ -42,8 +42,7 @@ def company_links(memberships: DataFrame) -> DataFrame:
     """(company_a, company_b, shared_people) for companies sharing a person.
 
     The output is a list of pairs, so a person in n companies yields
-    n(n-1)/2 rows by definition; the self-join on the person is an ordinary
-    shuffle join that adaptive execution splits when one person is hot.
+    n(n-1)/2 rows by definition, all of them formed in the task that holds the person.
     """
     a = memberships.select("person", F.col("cnpj_basico").alias("company_a"))
     b = memberships.select("person", F.col("cnpj_basico").alias("company_b"))

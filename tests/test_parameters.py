@@ -20,6 +20,10 @@ def test_a_request_with_a_wordy_year_answers_nothing(spark, sf001):
     assert lookup.bulk_lookup(spark, sf001, requests).count() == 0
 
 
+def test_a_lookup_of_a_wordy_year_answers_nothing(spark, sf001):
+    assert lookup.lookup(spark, sf001, "set", 9, "00000001").count() == 0
+
+
 def test_a_final_newline_is_part_of_the_text(spark):
     texts = spark.createDataFrame([("12,5",), ("12,5\n",)], "capital string")
     assert [r[0] for r in texts.select(is_valid_decimal(F.col("capital"))).collect()] == [True, False]
