@@ -15,7 +15,8 @@ group of copies of any size is reduced to one id before it is moved.
 
 Edge cases: a NULL payload is an empty one; a NULL url leaves out the
 WARC-Target-URI line. Rows that repeat an id with the same payload repeat the
-same record; each is kept. A record without an id sorts below all others.
+same record; each is kept. A record without an id sorts below all others. No rows give an
+archive without records.
 """
 
 from __future__ import annotations
@@ -40,10 +41,12 @@ def base32(digest: Column) -> Column:
 def _header(record: Column, target: Column) -> Column:
     """The header block of a record, without the blank line that ends it."""
     revisit = record["record_type"] == "revisit"
+    utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), record["record_type"]),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(record["page_id"].cast("string"), F.lit("")), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), target),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), record["payload_digest"]),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), record["refers_to"].cast("string"), F.lit(">"))),
@@ -82,12 +85,12 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     )
     digest = base32(F.col("sha1"))
     record = F.struct("page_id", "payload_bytes", "record_type", "refers_to", digest.alias("payload_digest"))
-    (
-        fields.select("content_key", record.alias("record"), "url")
-        .select("content_key", "record.*", _header(F.col("record"), F.col("url")).alias("header"))
-        .write.partitionBy("record_type")
-        .parquet(f"{folder}/headers")
+    headers = fields.select("content_key", record.alias("record"), "url").select(
+        "content_key", "record.*", _header(F.col("record"), F.col("url")).alias("header")
     )
+    # Without rows there are no partitions, and no file would tell the columns.
+    writer = headers.write if pages.isEmpty() else headers.write.partitionBy("record_type")
+    writer.parquet(f"{folder}/headers")
     _write_payloads(named.select("page_id", "content_key", "payload"), folder)
 
 
@@ -132,15 +135,24 @@ def warc_bytes(records: DataFrame) -> DataFrame:
     return records.withColumn("warc", F.concat(F.col("header").cast("binary"), end, body, end))
 
 
+def header_field(warc: Column, name: str, pattern: str) -> Column:
+    """The part of a header line that the pattern's group matches, read from a record's bytes; NULL without such a line."""
+    header = F.concat(F.substring_index(warc.cast("string"), LINE + LINE, 1), F.lit(LINE))
+    found = F.regexp_extract(header, f"{LINE}{name}: {pattern}{LINE}", 1)
+    return F.when(found != "", found)
+
+
 def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive all pages in a new folder of the shared store and report what was read back."""
+    """Archive all pages in a new folder of the shared store and report what the rebuilt records say."""
     folder = run_folder(spark, "warc")
-    write_archive(table(spark, source_dir, "pages"), folder)
-    return read_archive(spark, folder).select(
+    pages = table(spark, source_dir, "pages")
+    write_archive(pages, folder)
+    warc = F.col("warc")
+    return warc_bytes(read_archive(spark, folder)).select(
         "page_id",
         F.length("payload").cast("long").alias("payload_bytes"),
-        base32(F.sha1("payload")).alias("payload_digest"),
-        "record_type",
-        "refers_to",
+        header_field(warc, "WARC-Payload-Digest", "sha1:([A-Z2-7]+)").alias("payload_digest"),
+        header_field(warc, "WARC-Type", "([a-z]+)").alias("record_type"),
+        header_field(warc, "WARC-Refers-To", "<urn:page:([^>]*)>").cast(dict(pages.dtypes)["page_id"]).alias("refers_to"),
         "intact",
     )
