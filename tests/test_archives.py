@@ -7,7 +7,8 @@ import zipfile
 import pytest
 
 from cadastral.operators.ingest import ingest_archives
-from cadastral.sources.archives import list_files, records_only, scan_text_records, scan_zip_records
+from cadastral.sources.archives import list_files, records_only, scan_zip_records
+from cadastral.sources.split_text import scan_text_records
 
 # Invented dump text covering the dialect: quoted ';', doubled quotes, a
 # literal backslash, a newline inside quotes, blank lines and a trailing ';'.
@@ -61,7 +62,7 @@ def test_text_scan_agrees_with_zip_scan(spark, scratch_dir):
     path = os.path.join(scratch_dir, "dump.csv")
     with open(path, "wb") as fh:
         fh.write(TRICKY)
-    text = records_only(scan_text_records(list_files(spark, scratch_dir, "*.csv"))).collect()
+    text = scan_text_records(list_files(spark, scratch_dir, "*.csv")).collect()
     zipped = records_only(scan_zip_records(_archives(spark, [("x/2025-10/Cnaes.zip", _zip([("A", TRICKY)]))]))).collect()
     assert sorted((r["record_no"], tuple(r["fields"])) for r in text) == sorted(
         (r["record_no"], tuple(r["fields"])) for r in zipped
