@@ -1,8 +1,9 @@
-"""What happened to establishments over time: their records' versions and their survival."""
+"""What happened to establishments over time: their records' versions, their survival,
+and how many opened and closed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastral.catalog import dataset
@@ -81,6 +82,52 @@ def establishment_survival_by_cohort(spark: SparkSession, source_dir: str, year=
     return survival_by_cohort(rows, F.last_day(F.make_date(F.lit(y), F.lit(m), F.lit(1))))
 
 
+def demography_series(rows: DataFrame, last_month: Column) -> DataFrame:
+    """Openings, closings and active establishments of every state and calendar month.
+
+    ``rows`` are typed establishment records. A state's series runs from its first opening to
+    ``last_month`` (a first day), months without events included. A record with a
+    closing date before its opening closes in its opening month; a closed one without a
+    date is left out.
+    """
+    start, closed = F.col("data_inicio_atividade"), F.coalesce(F.col("situacao_cadastral") == "08", F.lit(False))
+    closed_on = F.when(closed, F.greatest("data_situacao_cadastral", start))
+    events = F.array(
+        F.struct(F.trunc(start, "MM").alias("period"), F.lit(1).alias("opening")),
+        F.struct(F.trunc(closed_on, "MM").alias("period"), F.lit(0).alias("opening")),
+    )
+    months = (
+        rows.where(_identified() & start.isNotNull())
+        .select(*IDENTITY, "uf", "situacao_cadastral", "data_situacao_cadastral", start)
+        .distinct()
+        .where(~closed | F.col("data_situacao_cadastral").isNotNull())
+        .select("uf", F.inline(events))
+        .where(F.col("period") <= last_month)
+        .groupBy("uf", "period")
+        .agg(F.sum("opening").alias("opened"), F.sum(1 - F.col("opening")).alias("closed"))
+    )
+    # From here on, a state has at most one row for each calendar month.
+    by_month = Window.partitionBy("uf").orderBy("period")
+    until = F.coalesce(F.add_months(F.lead("period").over(by_month), -1), last_month)
+    month = F.explode(F.sequence("first", "until", F.expr("interval 1 month"))).alias("period")
+    eventful = F.col("period") == F.col("first")
+    return (
+        months.withColumns({"active": F.sum(F.col("opened") - F.col("closed")).over(by_month), "until": until})
+        .withColumnRenamed("period", "first")
+        .select("uf", month, "first", "opened", "closed", "active")
+        .select("uf", "period", *[F.when(eventful, F.col(c)).otherwise(0).alias(c) for c in ("opened", "closed")], "active")
+    )
+
+
+def business_demography_series(spark: SparkSession, source_dir: str, year=None, month=None) -> DataFrame:
+    """The monthly series of openings, closings and active establishments per state, up
+    to one month's dump and as that dump tells it (default: latest month)."""
+    t = Tables(spark, source_dir)
+    y, m = resolve_period(t.raw("establishment_records"), year, month)
+    rows = t.typed("establishment_records").where((F.col("year") == y) & (F.col("month") == m))
+    return demography_series(rows, F.make_date(F.lit(y), F.lit(m), F.lit(1)))
+
+
 _STATE = [c for c in dataset("establishment_records").column_names if c not in IDENTITY]
 
 # Reference SQL: runs of months with an equal record, as islands in the numbered months.
@@ -117,3 +164,20 @@ SELECT substr(cnae_fiscal_principal, 1, 2) AS division, CAST(year(start) AS INTE
        count(*) FILTER (status IS DISTINCT FROM '08' OR closed_on > anniversary) / count(*) AS survival_rate
 FROM aged, p WHERE anniversary <= last_day(make_date(p.y, p.m, 1)) GROUP BY 1, 2, 3
 """
+
+# Reference SQL: every month of a state's calendar is compared with all its establishments.
+BUSINESS_DEMOGRAPHY_SERIES_SQL = f"""
+WITH {_q.typed_ctes('establishment_records')}, {_q.latest_period_cte()},
+rows AS (SELECT DISTINCT {', '.join(IDENTITY)}, uf, situacao_cadastral AS status, data_situacao_cadastral AS closed_on, data_inicio_atividade AS start
+         FROM t_establishment_records s, p WHERE s.year = p.y AND s.month = p.m AND data_inicio_atividade IS NOT NULL
+           AND {' AND '.join(f'{c} IS NOT NULL' for c in IDENTITY)}),
+spans AS (SELECT uf, CAST(date_trunc('month', start) AS DATE) AS opens,
+            CASE WHEN status = '08' THEN CAST(date_trunc('month', greatest(closed_on, start)) AS DATE) END AS closes, count(*) AS n
+          FROM rows WHERE status IS DISTINCT FROM '08' OR closed_on IS NOT NULL GROUP BY ALL),
+calendar AS (SELECT uf, CAST(unnest(generate_series(min(opens), make_date(any_value(y), any_value(m), 1), INTERVAL 1 MONTH)) AS DATE) AS period
+             FROM spans, p GROUP BY uf)
+SELECT c.uf, period, CAST(coalesce(sum(n) FILTER (opens = period), 0) AS BIGINT) AS opened,
+       CAST(coalesce(sum(n) FILTER (closes = period), 0) AS BIGINT) AS closed,
+       CAST(coalesce(sum(n) FILTER (opens <= period AND (closes IS NULL OR closes > period)), 0) AS BIGINT) AS active
+FROM calendar c JOIN spans s ON c.uf IS NOT DISTINCT FROM s.uf GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_matches
 
-from cadastral.plans import activity, audits, histories, lookup, partners, typed
+from cadastral.plans import activity, audits, exports, histories, lookup, partners, typed
 
 CASES = [
     (lookup.establishment_lookup, lookup.ESTABLISHMENT_LOOKUP_SQL),
@@ -45,6 +45,8 @@ CASES = [
     (partners.partner_company_links, partners.PARTNER_COMPANY_LINKS_SQL),
     (histories.establishment_version_history, histories.ESTABLISHMENT_VERSION_HISTORY_SQL),
     (histories.establishment_survival_by_cohort, histories.ESTABLISHMENT_SURVIVAL_BY_COHORT_SQL),
+    (histories.business_demography_series, histories.BUSINESS_DEMOGRAPHY_SERIES_SQL),
+    (exports.company_dossiers, exports.COMPANY_DOSSIERS_SQL),
 ]
 
 
