@@ -58,21 +58,52 @@ def state_after(text: bytes) -> int:
     return IN_QUOTED if after == 0 else FIELD_START if after == 1 else IN_PLAIN
 
 
+def first_record(text: bytes, state: int) -> int | None:
+    """Where the first record begins in a block that begins in ``state``; None if none does."""
+    if state == RECORD_START:
+        return 0
+    rest = _RECORD.match(LEAD_IN[state] + text)
+    return None if rest is None else rest.end() - len(LEAD_IN[state])
+
+
+def block_ends(text: bytes) -> list[int]:
+    """The state at the end of a block for each state in which it may begin.
+
+    Mostly, all of them agree on where the first record begins, so that the rest is read once.
+    """
+    ends, after = [], {len(text): RECORD_START}
+    for state, lead_in in enumerate(LEAD_IN):
+        begin = first_record(text, state)
+        if begin is None:
+            ends.append(state_after(lead_in + text))
+            continue
+        if begin not in after:
+            after[begin] = state_after(text[begin:])
+        ends.append(after[begin])
+    return ends
+
+
+def _read_block(path: str, start: int, size: int) -> bytes:
+    with open_path(path) as file:
+        file.seek(start)
+        return file.read(size)
+
+
+def _as_text(file) -> io.TextIOWrapper:
+    return io.TextIOWrapper(file, encoding="latin-1", newline="")
+
+
 def _block_records(path: str, start: int, size: int, state: int):
     """The fields of each record that begins in the block; blank lines are no records."""
+    taken = 0 if state == RECORD_START else first_record(_read_block(path, start, size), state)
+    if taken is None:
+        return
     with open_path(path) as file:
-        file.seek(start)
-        taken = 0
-        if state != RECORD_START:
-            begun = _RECORD.match(LEAD_IN[state] + file.read(size))
-            if begun is None:
-                return
-            taken = begun.end() - len(LEAD_IN[state])
-            file.seek(start + taken)
+        file.seek(start + taken)
 
         def lines():
             nonlocal taken
-            for line in io.TextIOWrapper(file, encoding="latin-1", newline=""):
+            for line in _as_text(file):
                 taken += len(line)
                 yield line
 
@@ -90,10 +121,7 @@ def _find_ends(batches):
 
     for batch in batches:
         for row in batch.to_pylist():
-            with open_path(row["path"]) as file:
-                file.seek(row["start"])
-                text = file.read(row["size"])
-            row["ends"] = [state_after(lead_in + text) for lead_in in LEAD_IN]
+            row["ends"] = block_ends(_read_block(row["path"], row["start"], row["size"]))
             yield pa.RecordBatch.from_pylist([row])
 
 
@@ -111,8 +139,14 @@ def _count_records(batches):
 
     for batch in batches:
         for row in batch.to_pylist():
-            last = row["is_last"]
-            row["records"] = 0 if last else sum(1 for _ in _block_records(row["path"], row["start"], row["size"], row["state"]))
+            row["records"] = 0
+            # No block comes after the last one and needs its count.
+            if not row["is_last"]:
+                text = _read_block(row["path"], row["start"], row["size"])
+                begin = first_record(text, row["state"])
+                if begin is not None:
+                    # A record that the block's end cuts off counts as well.
+                    row["records"] = sum(map(bool, dialect_reader(_as_text(io.BytesIO(text[begin:])))))
             yield pa.RecordBatch.from_pylist([row])
 
 

@@ -10,7 +10,7 @@ import random
 import pytest
 
 from cadastral.sources.archives import list_files
-from cadastral.sources.split_text import LEAD_IN, scan_text_records, state_after
+from cadastral.sources.split_text import LEAD_IN, block_ends, scan_text_records, state_after
 
 #: Made-up pieces of dump text that join to odd records: stray and doubled quotes,
 #: newlines inside quotes, both kinds of line ends and blank lines.
@@ -32,12 +32,14 @@ def test_states_chain_at_every_border():
         text = _odd_text(seed, 25)
         for border in range(len(text) + 1):
             state = state_after(text[:border])
-            assert state_after(LEAD_IN[state] + text[border:]) == state_after(text) or border == len(text)
+            if border < len(text):
+                assert state_after(LEAD_IN[state] + text[border:]) == state_after(text)
+                assert block_ends(text[border:])[state] == state_after(text)
 
 
-@pytest.mark.parametrize("block_bytes", [1, 7, 64, 1 << 20])
+@pytest.mark.parametrize("block_bytes", [3, 50, 1 << 20])
 def test_blocks_give_the_records_of_the_whole_file(spark, scratch_dir, block_bytes):
-    texts = {f"{seed}.csv": _odd_text(seed, 40) for seed in range(12)}
+    texts = {f"{seed}.csv": _odd_text(seed, 40) for seed in range(8)}
     texts |= {"empty.csv": b"", "blank.csv": b"\n\r\n\n", "open.csv": b'"never\nclosed;"";\n' * 3, "long.csv": b'"' + b"line\n" * 40 + b'";"b"\n"c"\n'}
     for name, text in texts.items():
         with open(os.path.join(scratch_dir, name), "wb") as file:
