@@ -19,11 +19,14 @@ Edge cases: a NULL text or one without words has no windows and is never hit;
 an item shorter than a window is one window as a whole; items that repeat each
 count under their own id, and an item without an id hits words but is not
 listed. Repeated document rows give repeated result rows. Columns other than
-the id and the text are ignored.
+the id and the text are ignored. Without documents the result is empty; without items
+no document is hit. Texts may have any length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,26 +53,33 @@ def _shingle(words: Column, position: Column, size: int) -> Column:
     return F.xxhash64(*[F.get(words, position + i) for i in range(size)])
 
 
-def _shingles(df: DataFrame, keep: list[str], words: str, size: int) -> DataFrame:
-    """One row per word position that begins a shingle: (*keep, position, shingle)."""
+def _shingles(df: DataFrame, keep: list[str], words: str, sizes: list[int]) -> DataFrame:
+    """One row per word position and size of a shingle that begins there: (*keep, position, shingle)."""
     places = df.select(*keep, words, F.posexplode_outer(words).alias("position", "__word"))
-    return places.where(F.col("position") <= F.size(words) - size).select(
-        *keep, "position", _shingle(F.col(words), F.col("position"), size).alias("shingle")
-    )
+    if len(sizes) == 1:
+        places = places.where(F.col("position") <= F.size(words) - sizes[0])
+        return places.select(*keep, "position", _shingle(F.col(words), F.col("position"), sizes[0]).alias("shingle"))
+    fitting = [F.when(F.col("position") <= F.size(words) - n, _shingle(F.col(words), F.col("position"), n)) for n in sizes]
+    return places.select(*keep, "position", F.explode(F.array(*fitting)).alias("shingle")).where("shingle is not null")
 
 
-def _candidates(documents: DataFrame, windows: DataFrame, size: int) -> DataFrame:
+def _candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """(text_key, start, n): places where a window's rarest shingle occurs and the window fits.
 
+    Shingles have SHINGLE_WORDS words; only windows shorter than that have shorter ones.
     Only A-Z are lower-cased, as in the windows: the lower case of some other letters,
     such as a Greek sigma, depends on what stands beside them.
     """
     pieces = windows.select("window", "n", F.split("window", " ").alias("words"))
-    window_shingles = materialized(_shingles(pieces, ["window", "n"], "words", size))
+    size = F.least("n", F.lit(SHINGLE_WORDS))
+    sizes = sorted(r[0] for r in windows.select(size).distinct().collect()) or [SHINGLE_WORDS]
+    window_shingles = materialized(
+        reduce(DataFrame.unionByName, [_shingles(pieces.where(size == n), ["window", "n"], "words", [n]) for n in sizes])
+    )
     texts = documents.select("text_key", all_matches(ascii_lower(F.col("text")), LOWER_WORD).alias("words")).withColumn(
         "n_words", F.size("words")
     )
-    shared = _shingles(texts, ["text_key", "n_words"], "words", size).join(
+    shared = _shingles(texts, ["text_key", "n_words"], "words", sizes).join(
         window_shingles.select("shingle").distinct(), "shingle", "left_semi"
     )
     matches = materialized(shared)
@@ -109,8 +119,7 @@ def contaminated_texts(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     windows = materialized(item_windows(items))
     distinct = windows.select("window", "n").distinct()
-    shortest = distinct.agg(F.min("n")).first()[0] or SHINGLE_WORDS
-    found = materialized(_candidates(documents, distinct, min(SHINGLE_WORDS, shortest)))
+    found = materialized(_candidates(documents, distinct))
     places = found.groupBy("text_key").agg(F.collect_list(F.struct("start", "n")).alias("places"))
     texts = (
         documents.join(places, "text_key")

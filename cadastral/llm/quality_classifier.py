@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cadastral.llm.quality_rules import Condition, Rule, ratios
 from cadastral.llm.text_statistics import with_text_statistics
-from cadastral.llm.words import materialized, table
+from cadastral.llm.words import hash_sample, materialized, table
 
 SAMPLE_ROWS = 20_000
 TREES = 30
@@ -147,14 +147,8 @@ def labelled_sample(measured: DataFrame, labels: DataFrame, rows: int = SAMPLE_R
     """
     names = list(ratios())
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    taken = (
-        measured.select("doc_id", *names)
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64(*names), "doc_id")
-        .limit(rows)
-        .select("quality", *names)
-        .toPandas()
-    )
+    joined = measured.select("doc_id", *names).join(known, "doc_id")
+    taken = hash_sample(joined, F.xxhash64(*names), rows).select("quality", *names).toPandas()
     return taken[names].to_numpy(float), taken["quality"].to_numpy(float)
 
 

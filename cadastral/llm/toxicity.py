@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastral.llm.quality_classifier import held_out
-from cadastral.llm.words import materialized, table
+from cadastral.llm.words import hash_sample, materialized, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -183,7 +183,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_R
 
     ``documents`` has doc_id and text, ``labels`` doc_id and toxic.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    known = hash_sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), F.xxhash64("doc_id"), rows)
     words: dict[bytes, tuple[int, int]] = {}
     texts, marks = [], []
     for r in documents.select("doc_id", "text").join(known, "doc_id").orderBy("doc_id", "text").select("text", "toxic").toLocalIterator():

@@ -1,8 +1,9 @@
 """Judge urls by host and path rules with a sorted sweep.
 
 A rule names a host and the beginning of a path. Written with its host labels in
-reverse (``example.net`` and ``/en/`` give ``net.example/en/``), a rule covers
-exactly the keys that begin with it: one interval of the sorted keys. A url's
+reverse and a mark behind the host (``example.net`` and ``/en/`` give
+``net.example//en/``), a rule covers exactly the keys that begin with it: one interval
+of the sorted keys. A url's
 host lies below each of its own suffixes, so a url gets one such key per suffix
 that is as long as some rule's host.
 
@@ -16,7 +17,9 @@ host and path is judged once.
 Edge cases: a NULL url or one without ``://`` has an empty host and path and
 gets the default verdict, as does any url that no rule fits. Rules that repeat a
 host and path count once; if they disagree, ``block`` wins. A rule with a NULL
-field fits nothing. Rows that repeat are all judged; other columns are kept.
+field fits nothing; one with an empty path fits its hosts as a whole. Without pages, the
+result is empty. Rows that repeat are all judged; other columns are kept, but one named
+``judged`` gives way to the verdict. A url may have any length.
 """
 
 from __future__ import annotations
@@ -41,14 +44,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _host_key(labels: Column) -> Column:
-    return F.array_join(F.reverse(labels), ".")
+def _key(labels: Column) -> Column:
+    """The sort key of host labels and the path. No host holds a slash, so that a host
+    never runs on into a longer label, even where the path is empty."""
+    return F.concat(F.array_join(F.reverse(labels), "."), F.lit("/"), "path")
 
 
 def _rule_events(rules: DataFrame) -> DataFrame:
     """An opening and an ending row for each rule; at one key, endings come first and keys last."""
     rules = rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
-    key = F.concat(_host_key(F.split("host", r"\.")), "path")
+    key = _key(F.split("host", r"\."))
     rule = F.struct(F.concat("host", "path").alias("rule"), "verdict")
     return rules.select(
         F.explode(
@@ -65,7 +70,7 @@ def _judge(addresses: DataFrame, rules: DataFrame, shares: int) -> DataFrame:
     depths = [r[0] for r in rules.select(F.size(F.split("host", r"\."))).distinct().collect() if r[0] and r[0] > 0]
     labels = F.split("host", r"\.")
     suffixes = [
-        F.when(F.size(labels) >= d, F.concat(_host_key(F.slice(labels, -d, d)), "path")) for d in sorted(depths)
+        F.when(F.size(labels) >= d, _key(F.slice(labels, -d, d))) for d in sorted(depths)
     ] or [F.lit(None).cast("string")]
     keys = (
         addresses.select("host", "path", F.explode(F.array(*suffixes)).alias("key"))
@@ -106,7 +111,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
 
     ``rules`` has string columns host, path and verdict; its longest fitting rule wins.
     """
-    kept = [F.col(f"`{c}`") for c in pages.columns]
+    kept = [F.col(f"`{c}`") for c in pages.columns if c != "judged"]
     placed = pages.select(F.struct(*kept).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     shares = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     verdicts = _judge(placed.select("host", "path").distinct(), rules, shares)

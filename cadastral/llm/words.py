@@ -50,3 +50,16 @@ def materialized(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the session's shared checkpoint folder."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def hash_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
+    """At most ``rows`` rows: those whose key (a 64-bit hash) is smallest, then by doc_id.
+
+    In large tables, keys that are clearly too large go before the sort, so that what
+    the partitions send does not grow with the table. Should a few keys hold most of the rows,
+    the sample can turn out smaller.
+    """
+    total = df.count()
+    if total > 4 * rows:
+        df = df.where(key < F.lit(-(2**63) + 2**64 * 4 * rows // total))
+    return df.orderBy(key, "doc_id").limit(rows)
