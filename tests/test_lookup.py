@@ -111,6 +111,28 @@ def test_json_records_parse_back(spark, sf001):
     assert none.first()["json"] == "[]"
 
 
+def test_exports_hold_all_rows_in_little_space(spark, scratch_dir):
+    """Each row of the lookup is written, but the files take a small part of the text's size."""
+    import json
+
+    src = _source(spark, os.path.join(scratch_dir, "src"), [(2025, m) for m in range(4, 10)])
+    want = {k: sorted(map(str, L.lookup(spark, src, 2025, 9, k).toJSON().collect())) for k in ("00000001",)}
+    for export, name in ((L.bulk_json_export, "arrays"),):
+        out = os.path.join(scratch_dir, name)
+        found = export(spark, src, output_dir=out).collect()
+        assert {(r.year, r.month, r.cnpj_basico) for r in found} == {(2025, 9, "00000001")}
+        records = [o for r in found for o in (json.loads(r.json) if name == "arrays" else [json.loads(r.json)])]
+        assert len(records) == len(want["00000001"]) == 6**5 + 6**3
+        assert sorted((o["cnpj"], o["num"]) for o in records) == sorted((o["cnpj"], o["num"]) for o in map(json.loads, want["00000001"]))
+        written = sum(os.path.getsize(os.path.join(out, f)) for f in os.listdir(out))
+        assert written * 10 < sum(len(r.json) for r in found)
+
+
+def test_array_export_answers_requests_without_rows(spark, scratch_dir):
+    src = write_source(spark, os.path.join(scratch_dir, "src"), {"company_records": [dict(EMPRESA, cnpj_basico='1","json":[')]})
+    assert [tuple(r) for r in L.bulk_json_export(spark, src, 2025, 9).collect()] == [(2025, 9, '1","json":[', "[]")]
+
+
 def test_plan_prunes_and_pushes_the_key(spark, sf001):
     plan = L.lookup(spark, sf001, 2025, 9, "00000008")._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
