@@ -117,7 +117,7 @@ def test_exports_hold_all_rows_in_little_space(spark, scratch_dir):
 
     src = _source(spark, os.path.join(scratch_dir, "src"), [(2025, m) for m in range(4, 10)])
     want = {k: sorted(map(str, L.lookup(spark, src, 2025, 9, k).toJSON().collect())) for k in ("00000001",)}
-    for export, name in ((L.bulk_json_export, "arrays"),):
+    for export, name in ((L.bulk_json_export, "arrays"), (L.lookup_json_lines_export, "lines")):
         out = os.path.join(scratch_dir, name)
         found = export(spark, src, output_dir=out).collect()
         assert {(r.year, r.month, r.cnpj_basico) for r in found} == {(2025, 9, "00000001")}
