@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from builders import write_source
+from pyspark.sql import functions as F
 
 from cadastral.plans import lookup as L
 
@@ -150,3 +151,13 @@ def test_sql_lookup_equals_lookup(spark, scratch_dir):
         found = L.parameterized_sql_lookup(spark, src, 2025, 9, key)
         assert found.columns == list(L.LOOKUP_COLUMNS)
         assert sorted(map(str, found.collect())) == sorted(map(str, L.lookup(spark, src, 2025, 9, key).collect()))
+
+
+def test_answers_of_one_company_come_from_many_tasks(spark, scratch_dir):
+    branches = [dict(ESTAB[0], cnpj_ordem=f"{i:04}", year=2025, month=9) for i in range(1, 65)]
+    tables = {"company_records": _month([EMPRESA], 2025, 9), "establishment_records": branches}
+    src = write_source(spark, os.path.join(scratch_dir, "src"), tables)
+    for answers in (L.bulk_establishment_lookup(spark, src), L.whole_month_lookup(spark, src)):
+        sizes = answers.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert sum(r["count"] for r in sizes) == 64
+        assert len(sizes) > 4 and max(r["count"] for r in sizes) < 32
