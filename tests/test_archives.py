@@ -2,12 +2,13 @@
 
 import io
 import os
+import re
 import zipfile
 
 import pytest
 
-from cadastral.operators.ingest import ingest_archives
-from cadastral.sources.archives import list_files, records_only, scan_zip_records
+from cadastral.operators.ingest import ingest_archives, record_checks, typed_from_records
+from cadastral.sources.archives import SCAN_SCHEMA, list_files, records_only, scan_zip_records
 from cadastral.sources.split_text import scan_text_records
 
 # Invented dump text covering the dialect: quoted ';', doubled quotes, a
@@ -158,3 +159,22 @@ def test_landing_stream_loads_each_archive_once(spark, scratch_dir):
     fourth = load_landing(spark, *args).where("month = 10")
     assert _status(fourth) == {"Cnaes": ("loaded", 3), "Paises": ("loaded", 1)}
     assert spark.read.parquet(f"{work}/store/Cnaes").where("month = 10").count() == 3
+
+
+def test_large_archives_are_checked_and_typed_in_many_tasks(spark):
+    """No shuffle by path, and code that the JVM compiles: it only interprets methods of over 8,000 bytes."""
+    archives = spark.createDataFrame([("landing/2025-10/Estabelecimentos0.zip", "Estabelecimentos")], "path string, dataset string")
+    scanned = spark.createDataFrame([(archives.first()["path"], 1, ["1"] * 30, None)], SCAN_SCHEMA)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        checks = record_checks(scanned, archives)
+        assert "hashpartitioning(path" not in checks._jdf.queryExecution().executedPlan().toString()
+        assert [(r["n_fields"], r["short"], r["surplus"]) for r in checks.collect()] == [(30, False, None)]
+    finally:
+        spark.conf.set(limit, before)
+    typed = typed_from_records(scanned.selectExpr("fields", "2025 AS year", "10 AS month"), "Estabelecimentos0")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(typed._jdf.queryExecution().executedPlan()))
+    assert sizes and max(map(int, sizes)) <= 8_000
