@@ -151,7 +151,7 @@ def _posting_lists(chunk: pa.RecordBatch, weights: np.ndarray, documents: int, t
     order = np.lexsort((-values, numbers))
     docs, values = docs[order], values[order]
     present, starts = np.unique(numbers[order], return_index=True)
-    return {t: (docs[a:b], values[a:b]) for t, a, b in zip(present.tolist(), starts, [*starts[1:], len(docs)], strict=True)}
+    return {t: (docs[a:b], values[a:b]) for t, a, b in zip(present.tolist(), starts, [*starts, len(docs)][1:], strict=True)}
 
 
 def _searcher(queries: list[list[int]], weights: np.ndarray, documents: int, total: int, top: int) -> Callable:
